@@ -8,9 +8,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from souk.plans import marts
+from souk.functions.text import normal_city, normal_state, normal_zip_prefix, record_hash
+from souk.plans import analytics, changes, marts, profiling, quality, warehouse
 from souk.plans.cleaning import clean_dataset
-from souk.sources.raw import raw_table, silver_tables
+from souk.sources.raw import DATASETS, raw_name, raw_table, raw_tables, silver_tables, source_columns
 
 
 def _cleaner(dataset: str):
@@ -56,3 +57,177 @@ def mart_customer_satisfaction(spark: SparkSession, folder: str) -> DataFrame:
 def mart_seller_performance(spark: SparkSession, folder: str) -> DataFrame:
     s = silver_tables(spark, folder, ["sellers", "order_items", "orders"])
     return marts.mart_seller_performance(s["sellers"], s["order_items"], s["orders"])
+
+
+# ---------------------------------------------------------------- profiling
+
+
+
+def _raw_by_name(spark: SparkSession, folder: str, datasets=DATASETS) -> dict[str, DataFrame]:
+    return {raw_name(d): df for d, df in raw_tables(spark, folder, datasets).items()}
+
+
+def profile_row_count(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.profile_row_count(_raw_by_name(spark, folder))
+
+
+def profile_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.profile_duplicates(_raw_by_name(spark, folder))
+
+
+def profile_nulls(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.profile_nulls(_raw_by_name(spark, folder))
+
+
+def profile_datasets(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.profile_datasets(_raw_by_name(spark, folder))
+
+
+def profile_schema(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.profile_schema(_raw_by_name(spark, folder))
+
+
+def approx_column_cardinality(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.approx_column_cardinality(_raw_by_name(spark, folder))
+
+
+def sample_rows(spark: SparkSession, folder: str) -> DataFrame:
+    return profiling.sample_rows(raw_table(spark, folder, "orders"))
+
+
+# ---------------------------------------------------------------- quality
+
+
+def key_conflict_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.key_conflict_report(raw_tables(spark, folder))
+
+
+def value_validity_report(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.value_validity_report(raw_tables(spark, folder, list(quality.TYPED_COLUMNS)))
+
+
+def referential_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
+    needed = sorted({r[0] for r in quality.RELATIONS} | {r[2] for r in quality.RELATIONS})
+    return quality.referential_integrity_report(silver_tables(spark, folder, needed))
+
+
+def quarantine_order_items(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.quarantine_order_items(raw_table(spark, folder, "order_items"))
+
+
+def quarantine_order_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.quarantine_order_reviews(raw_table(spark, folder, "order_reviews"))
+
+
+def data_quality_results(spark: SparkSession, folder: str) -> DataFrame:
+    return quality.data_quality_results(
+        raw_table(spark, folder, "order_items"), raw_table(spark, folder, "order_reviews")
+    )
+
+
+def standardize_text_columns(spark: SparkSession, folder: str) -> DataFrame:
+    customers = clean_dataset(raw_table(spark, folder, "customers"), "customers")
+    return customers.select(
+        "customer_id",
+        normal_zip_prefix("customer_zip_code_prefix").alias("customer_zip_code_prefix"),
+        normal_city("customer_city").alias("customer_city"),
+        normal_state("customer_state").alias("customer_state"),
+    )
+
+
+def record_hash_orders(spark: SparkSession, folder: str) -> DataFrame:
+    orders = raw_table(spark, folder, "orders")
+    cols = source_columns(orders)
+    return orders.select(*cols, record_hash(cols).alias("_record_hash"))
+
+
+# ---------------------------------------------------------------- history
+
+
+def order_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.order_change_log(raw_table(spark, folder, "orders"))
+
+
+def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.order_status_transitions(raw_table(spark, folder, "orders"))
+
+
+def scd2_customers(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.scd2_customers(raw_table(spark, folder, "customers"))
+
+
+def scd2_products(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.scd2_products(raw_table(spark, folder, "products"))
+
+
+def scd2_sellers(spark: SparkSession, folder: str) -> DataFrame:
+    return changes.scd2_sellers(raw_table(spark, folder, "sellers"))
+
+
+# ---------------------------------------------------------------- star schema
+
+
+def dim_date(spark: SparkSession, folder: str) -> DataFrame:
+    return warehouse.dim_date(silver_tables(spark, folder, ["orders"])["orders"])
+
+
+def dim_customer(spark: SparkSession, folder: str) -> DataFrame:
+    return warehouse.dim_customer(silver_tables(spark, folder, ["customers"])["customers"])
+
+
+def dim_product(spark: SparkSession, folder: str) -> DataFrame:
+    s = silver_tables(spark, folder, ["products", "category_translation"])
+    return warehouse.dim_product(s["products"], s["category_translation"])
+
+
+def dim_seller(spark: SparkSession, folder: str) -> DataFrame:
+    s = silver_tables(spark, folder, ["sellers", "order_items", "orders"])
+    return warehouse.dim_seller(s["sellers"], s["order_items"], s["orders"])
+
+
+def dim_geography(spark: SparkSession, folder: str) -> DataFrame:
+    return warehouse.dim_geography(silver_tables(spark, folder, ["geolocation"])["geolocation"])
+
+
+def fact_orders(spark: SparkSession, folder: str) -> DataFrame:
+    s = silver_tables(spark, folder, ["orders", "order_items", "order_payments"])
+    return warehouse.fact_orders(s["orders"], s["order_items"], s["order_payments"])
+
+
+def fact_order_items(spark: SparkSession, folder: str) -> DataFrame:
+    s = silver_tables(spark, folder, ["order_items", "orders"])
+    return warehouse.fact_order_items(s["order_items"], s["orders"])
+
+
+def fact_payments(spark: SparkSession, folder: str) -> DataFrame:
+    s = silver_tables(spark, folder, ["order_payments", "orders"])
+    return warehouse.fact_payments(s["order_payments"], s["orders"])
+
+
+def fact_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    s = silver_tables(spark, folder, ["order_reviews", "orders"])
+    return warehouse.fact_reviews(s["order_reviews"], s["orders"])
+
+
+# ---------------------------------------------------------------- analytics
+
+
+def approx_daily_unique_buyers(spark: SparkSession, folder: str) -> DataFrame:
+    s = silver_tables(spark, folder, ["orders", "customers"])
+    return analytics.approx_daily_unique_buyers(s["orders"], s["customers"])
+
+
+def approx_delivery_days_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    s = silver_tables(spark, folder, ["orders", "customers"])
+    return analytics.approx_delivery_days_quantiles(s["orders"], s["customers"])
+
+
+def forecast_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    s = silver_tables(spark, folder, ["orders", "order_items", "products", "customers"])
+    daily = analytics.daily_category_revenue(s["orders"], s["order_items"], s["products"], s["customers"])
+    return analytics.forecast_daily_revenue(daily)
+
+
+def inventory_analytics(spark: SparkSession, folder: str) -> DataFrame:
+    s = silver_tables(spark, folder, ["order_items", "products"])
+    return analytics.inventory_analytics(s["order_items"], s["products"])
