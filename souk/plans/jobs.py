@@ -6,12 +6,15 @@ caller decides whether to show, count or write it.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from souk.functions.text import normal_city, normal_state, normal_zip_prefix, record_hash
-from souk.plans import analytics, changes, marts, profiling, quality, warehouse
+from souk.plans import analytics, changes, flows, marts, profiling, quality, warehouse
 from souk.plans.cleaning import clean_dataset
 from souk.sources.raw import DATASETS, raw_name, raw_table, raw_tables, silver_tables, source_columns
+from souk.sources.tables import TableStore, new_scratch_folder
 
 
 def _cleaner(dataset: str):
@@ -231,3 +234,61 @@ def forecast_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
 def inventory_analytics(spark: SparkSession, folder: str) -> DataFrame:
     s = silver_tables(spark, folder, ["order_items", "products"])
     return analytics.inventory_analytics(s["order_items"], s["products"])
+
+
+# ---------------------------------------------------------------- layer rebuilds and merges
+
+UPSERT_CUTOFF = datetime(2022, 7, 1)
+REFRESH_CUTOFF = datetime(2023, 1, 1)
+
+
+def _store(spark: SparkSession, purpose: str, env: str = "dev") -> TableStore:
+    return TableStore(spark, new_scratch_folder(spark, purpose), env)
+
+
+def silver_rebuild_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the nine silver tables into a fresh store; rows written per table."""
+    store = _store(spark, "silver-rebuild")
+    written = flows.rebuild_silver(raw_tables(spark, folder), store)
+    return flows.counts_frame(spark, "table_name", written)
+
+
+def gold_rebuild_all(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild silver for the mart inputs, then the five marts; rows written per mart."""
+    store = _store(spark, "gold-rebuild")
+    inputs = ["orders", "order_items", "order_payments", "order_reviews", "customers", "products", "sellers"]
+    flows.rebuild_silver(raw_tables(spark, folder, inputs), store)
+    written = flows.rebuild_gold(store)
+    return flows.counts_frame(spark, "mart_name", written)
+
+
+def silver_overwrite_merge_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Overwrite silver products from input lacking a column, keeping that column as NULL."""
+    store = _store(spark, "merge-schema")
+    raw = raw_table(spark, folder, "products")
+    store.overwrite(clean_dataset(raw, "products"), "silver", "products")
+    narrower = clean_dataset(raw.drop("product_photos_qty"), "products")
+    return flows.overwrite_with_schema_merge(store, narrower, "silver", "products")
+
+
+def silver_orders_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """Silver orders built from early loads, then maintained by merging later loads.
+
+    Loads are merged a month of load days per write; see ``flows.upsert_by_load_period``
+    for why this equals merging day by day.
+    """
+    store = _store(spark, "orders-upsert")
+    return flows.upsert_by_load_period(
+        store, raw_table(spark, folder, "orders"), "orders", UPSERT_CUTOFF, period="month"
+    )
+
+
+def incremental_mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales mart built from early loads, then refreshed only on the sale dates later loads touch."""
+    store = _store(spark, "mart-refresh")
+    raw = raw_tables(spark, folder, ["orders", "order_items", "products", "customers"])
+    mart = flows.refresh_sales_mart(store, raw, REFRESH_CUTOFF)
+    return mart.select(
+        "sale_date", "product_category_name", "customer_state", "total_items_sold", "total_revenue",
+        "total_freight", "_gold_timestamp",
+    )
