@@ -12,6 +12,8 @@ import csv
 import io
 from collections import defaultdict
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,11 +53,19 @@ def read_first_line(spark: SparkSession, path: str) -> str:
 
 
 def group_by_header(
-    spark: SparkSession, paths: Iterable[str], delimiter: str
+    spark: SparkSession, paths: Iterable[str], delimiter: str, threads: int = 16
 ) -> dict[tuple[str, ...], list[str]]:
+    """Files grouped by their header, groups in first-seen order of ``paths``.
+
+    Only the first line of each file is read; the reads are independent storage calls, so
+    they run on a small thread pool.
+    """
+    paths = list(paths)
+    with ThreadPoolExecutor(max_workers=max(1, min(threads, len(paths)))) as pool:
+        firsts = list(pool.map(lambda p: read_first_line(spark, p), paths))
     groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
-    for p in paths:
-        groups[parse_header(read_first_line(spark, p), delimiter)].append(p)
+    for p, line in zip(paths, firsts):
+        groups[parse_header(line, delimiter)].append(p)
     return dict(groups)
 
 
@@ -79,6 +89,24 @@ def read_text_csv(
     return df.withColumn("_source_file", F.col("_metadata.file_path"))
 
 
+LISTING_THRESHOLD = "spark.sql.sources.parallelPartitionDiscovery.threshold"
+
+
+@contextmanager
+def listed_on_driver(spark: SparkSession, paths: int):
+    """Resolve an explicit list of file paths on the driver instead of with a Spark job.
+
+    Spark lists more than a threshold of input paths with a parallel job, which suits
+    folder trees; for a known list of files it only adds one task per file.
+    """
+    before = spark.conf.get(LISTING_THRESHOLD)
+    spark.conf.set(LISTING_THRESHOLD, str(max(int(before), paths + 1)))
+    try:
+        yield
+    finally:
+        spark.conf.set(LISTING_THRESHOLD, before)
+
+
 def read_by_header(
     spark: SparkSession,
     groups: dict[tuple[str, ...], list[str]],
