@@ -150,7 +150,7 @@ def touched_sale_dates(
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.where(F.col("sale_date").isNotNull()).distinct()
+    return out.distinct()
 
 
 def refresh_sales_mart(
@@ -178,9 +178,13 @@ def refresh_sales_mart(
     run = now_utc()
     new = {d: clean_dataset(raw[d], d, run) for d in names}
     touched = touched_sale_dates(old, new, arrived).cache()
-    orders_touched = new["orders"].withColumn(
-        "sale_date", F.to_date("order_purchase_timestamp")
-    ).join(F.broadcast(touched), "sale_date", "left_semi").drop("sale_date")
+    # NULL is a sale date of its own (orders without a purchase time), so match null-safely.
+    # ``touched`` holds at most one row per calendar day, so broadcasting it is bounded.
+    dated = new["orders"].withColumn("sale_date", F.to_date("order_purchase_timestamp"))
+    days = F.broadcast(touched.withColumnRenamed("sale_date", "_day"))
+    orders_touched = dated.join(days, dated["sale_date"].eqNullSafe(days["_day"]), "left_semi").drop(
+        "sale_date"
+    )
     fresh = marts.mart_sales_performance(
         orders_touched, new["order_items"], new["products"], new["customers"], run
     )
@@ -190,7 +194,8 @@ def refresh_sales_mart(
     fresh.repartition("sale_date").write.mode("overwrite").option(
         "partitionOverwriteMode", "dynamic"
     ).partitionBy("sale_date").parquet(path)
-    emptied = touched.join(fresh.select("sale_date").distinct(), "sale_date", "left_anti")
+    written = fresh.select(F.col("sale_date").alias("_day")).distinct()
+    emptied = touched.join(written, touched["sale_date"].eqNullSafe(written["_day"]), "left_anti")
     # Dates left without any sale: a handful of values, each cleared with one statement.
     _clear_partitions(spark, path, first.schema, [r[0] for r in emptied.collect()])
     fresh.unpersist()
@@ -210,8 +215,9 @@ def _clear_partitions(spark: SparkSession, path: str, schema, dates) -> None:
     )
     others = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()})" for f in schema.fields if f.name != "sale_date")
     for d in dates:
+        value = "NULL" if d is None else f"DATE'{d.isoformat()}'"
         spark.sql(
-            f"INSERT OVERWRITE TABLE {view} PARTITION (sale_date = DATE'{d.isoformat()}') "
+            f"INSERT OVERWRITE TABLE {view} PARTITION (sale_date = {value}) "
             f"SELECT {others} WHERE false"
         )
     spark.sql(f"DROP TABLE IF EXISTS {view}")
