@@ -177,6 +177,26 @@ def refresh_sales_mart(
 
     run = now_utc()
     new = {d: clean_dataset(raw[d], d, run) for d in names}
+    refresh_touched_dates(store, table, old, new, arrived, run)
+    return spark.read.parquet(store.path("gold", table))
+
+
+def refresh_touched_dates(
+    store: TableStore,
+    table: str,
+    old: Mapping[str, DataFrame],
+    new: Mapping[str, DataFrame],
+    arrived: Mapping[str, DataFrame],
+    run: datetime,
+) -> None:
+    """Rewrite the sales mart partitions of the sale dates that newly arrived rows touch.
+
+    ``old`` and ``new`` are the silver inputs before and after the arrival. Only touched
+    dates are recomputed (orders are restricted to those dates before any join) and
+    written with dynamic partition overwrite; a touched date left without sales has its
+    partition overwritten with no rows. A missing mart table is created.
+    """
+    spark = store.spark
     touched = touched_sale_dates(old, new, arrived).cache()
     # NULL is a sale date of its own (orders without a purchase time), so match null-safely.
     # ``touched`` holds at most one row per calendar day, so broadcasting it is bounded.
@@ -197,10 +217,9 @@ def refresh_sales_mart(
     written = fresh.select(F.col("sale_date").alias("_day")).distinct()
     emptied = touched.join(written, touched["sale_date"].eqNullSafe(written["_day"]), "left_anti")
     # Dates left without any sale: a handful of values, each cleared with one statement.
-    _clear_partitions(spark, path, first.schema, [r[0] for r in emptied.collect()])
+    _clear_partitions(spark, path, fresh.schema, [r[0] for r in emptied.collect()])
     fresh.unpersist()
     touched.unpersist()
-    return spark.read.parquet(path)
 
 
 def _clear_partitions(spark: SparkSession, path: str, schema, dates) -> None:

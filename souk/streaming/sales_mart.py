@@ -1,0 +1,104 @@
+"""The daily sales mart kept current while orders, items, products and customers stream in.
+
+One streaming query reads the four bronze folders as file streams (each oldest first) and
+unions them, so every micro-batch carries the rows of all four that arrived in the same
+window of load time. Each micro-batch:
+
+1. appends its rows of each dataset to that dataset's bronze log (one partition per
+   micro-batch, overwritten on replay, so nothing is applied twice);
+2. derives silver before and after the batch from the log (survivor rule per key);
+3. rewrites only the mart partitions of the sale dates the batch touches (status changes
+   moving an order in or out of 'delivered', late items, a product's new category, a
+   customer's new state), and clears a touched date left without sales.
+
+State is the logs plus the stream checkpoint, so a restarted stream resumes exactly.
+"""
+
+from __future__ import annotations
+
+from datetime import datetime, timezone
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from souk.plans.cleaning import clean_dataset
+from souk.plans.flows import refresh_touched_dates
+from souk.sources.tables import TableStore, path_exists
+
+INPUTS = ("orders", "order_items", "products", "customers")
+MART = "mart_sales_performance"
+BATCH = "_batch"
+DATASET = "_dataset"
+
+
+def bronze_streams(
+    spark: SparkSession, sources: dict[str, str], schemas: dict[str, StructType], files_per_batch: int
+) -> DataFrame:
+    """The four bronze folders as one stream of rows tagged with their dataset."""
+    streams = [
+        spark.readStream.schema(schemas[d])
+        .option("maxFilesPerTrigger", files_per_batch)
+        .parquet(sources[d])
+        .withColumn(DATASET, F.lit(d))
+        for d in INPUTS
+    ]
+    out = streams[0]
+    for s in streams[1:]:
+        out = out.unionByName(s, allowMissingColumns=True)
+    return out
+
+
+class _MartRefresher:
+    def __init__(self, store: TableStore, schemas: dict[str, StructType]):
+        self.store = store
+        self.schemas = schemas
+
+    def _log(self, dataset: str) -> str:
+        return self.store.path("bronze_log", dataset)
+
+    def _silver(self, dataset: str, upto: int, run: datetime) -> DataFrame:
+        spark = self.store.spark
+        cols = [f.name for f in self.schemas[dataset].fields]
+        if path_exists(spark, self._log(dataset)):
+            log = spark.read.parquet(self._log(dataset)).where(F.col(BATCH) <= upto).select(*cols)
+        else:
+            log = spark.createDataFrame([], self.schemas[dataset])
+        return clean_dataset(log, dataset, run)
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        run = datetime.now(timezone.utc).replace(tzinfo=None)
+        batch = batch.persist()
+        arrived = {}
+        for d in INPUTS:
+            cols = [f.name for f in self.schemas[d].fields]
+            rows = batch.where(F.col(DATASET) == d).select(*cols)
+            rows.write.mode("overwrite").parquet(f"{self._log(d)}/{BATCH}={batch_id}")
+            arrived[d] = rows
+        old = {d: self._silver(d, batch_id - 1, run) for d in INPUTS}
+        new = {d: self._silver(d, batch_id, run) for d in INPUTS}
+        refresh_touched_dates(self.store, MART, old, new, arrived, run)
+        batch.unpersist()
+
+
+def run_sales_mart_stream(
+    spark: SparkSession,
+    sources: dict[str, str],
+    schemas: dict[str, StructType],
+    store: TableStore,
+    checkpoint: str,
+    files_per_batch: int = 1,
+) -> None:
+    """Process the available bronze files into the sales mart and stop."""
+    q = (
+        bronze_streams(spark, sources, schemas, files_per_batch)
+        .writeStream.foreachBatch(_MartRefresher(store, schemas))
+        .option("checkpointLocation", checkpoint)
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+
+
+def read_sales_mart(store: TableStore) -> DataFrame:
+    return store.read("gold", MART)
