@@ -76,3 +76,47 @@ def test_approximations_within_tolerance(spark, small):
     for r in joined.collect():
         exact_n = r.exact or 0
         assert abs(r.unique_buyers_est - exact_n) <= max(2, 0.1 * exact_n)
+
+
+def test_cardinality_estimates_within_tolerance(spark, data_dir):
+    from pyspark.sql import functions as F
+
+    from souk.sources.raw import raw_tables
+
+    folder = f"{data_dir}/odd"
+    tables = {f"raw_{d}": df for d, df in raw_tables(spark, folder).items()}
+    est = {(r.table_name, r.column_name): r for r in profiling.approx_column_cardinality(tables).collect()}
+    for name, df in tables.items():
+        exact = df.agg(*[F.count_distinct(c).alias(c) for c in df.columns]).first().asDict()
+        counts = df.agg(*[F.count(c).alias(c) for c in df.columns]).first().asDict()
+        for c in df.columns:
+            r = est[(name, c)]
+            assert r.non_null_values == counts[c]
+            assert abs(r.distinct_est - exact[c]) <= (2 if exact[c] < 20 else 0.1 * exact[c])
+
+
+def test_delivery_quantiles_are_close_to_exact_positions(spark, small):
+    import math
+
+    from pyspark.sql import functions as F
+
+    from souk.functions.values import calendar_days
+    from souk.plans import analytics
+    from souk.sources.raw import silver_tables
+
+    s = silver_tables(spark, small, ["orders", "customers"])
+    got = {r.customer_state: r for r in analytics.approx_delivery_days_quantiles(s["orders"], s["customers"]).collect()}
+    days = (
+        s["orders"].where((F.col("order_status") == "delivered") & F.col("order_delivered_customer_date").isNotNull())
+        .select("customer_id", calendar_days("order_delivered_customer_date", "order_purchase_timestamp").alias("d"))
+        .join(s["customers"], "customer_id")
+        .groupBy("customer_state").agg(F.sort_array(F.collect_list("d")).alias("v"))
+    )
+    for r in days.collect():
+        values, n = r.v, len(r.v)
+        g = got[r.customer_state]
+        assert g.orders == n
+        for q, value in ((0.5, g.p50_days), (0.9, g.p90_days)):
+            target = math.ceil(q * n)
+            positions = [i + 1 for i, x in enumerate(values) if x == value]
+            assert positions and min(abs(p - target) for p in positions) <= max(1, 0.01 * n)
