@@ -59,27 +59,3 @@ def type2_history(
         .withColumn("effective_end_date", F.col("_next_start"))
         .withColumn("is_current", F.col("_next_start").isNull())
     )
-
-
-def close_and_append(history: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Apply a batch of new versions to a type 2 history table.
-
-    ``changes`` holds the new versions of some keys (already reduced to changed rows, with
-    ``effective_start_date`` set and later than the history). The current row of each
-    changed key is closed at the start of its first new version; other rows are untouched.
-    """
-    keys = list(keys)
-    first_new = changes.groupBy(*keys).agg(F.min("effective_start_date").alias("_close_at"))
-    closed = history.join(first_new, keys, "left").select(
-        *[
-            F.when(F.col("is_current") & F.col("_close_at").isNotNull(), F.col("_close_at"))
-            .otherwise(F.col("effective_end_date"))
-            .alias("effective_end_date")
-            if c == "effective_end_date"
-            else F.when(F.col("_close_at").isNotNull(), F.lit(False)).otherwise(F.col("is_current")).alias(c)
-            if c == "is_current"
-            else F.col(c)
-            for c in history.columns
-        ]
-    )
-    return closed.unionByName(changes.select(*history.columns))

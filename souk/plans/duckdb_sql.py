@@ -573,3 +573,23 @@ FROM s_order_reviews r LEFT JOIN s_orders o ON o.order_id = r.order_id
 """,
     ["order_reviews", "orders"],
 )
+
+# ---------------------------------------------------------------- layer rebuild reports
+
+SILVER_REBUILD_ALL_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{d}' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM ({silver_sql(d)})"
+    for d in RAW_DATASETS
+)
+
+_MARTS_SQL = {
+    "mart_sales_performance": MART_SALES_PERFORMANCE_SQL,
+    "mart_logistics_performance": MART_LOGISTICS_PERFORMANCE_SQL,
+    "mart_payment_behavior": MART_PAYMENT_BEHAVIOR_SQL,
+    "mart_customer_satisfaction": MART_CUSTOMER_SATISFACTION_SQL,
+    "mart_seller_performance": MART_SELLER_PERFORMANCE_SQL,
+}
+
+GOLD_REBUILD_ALL_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{m}' AS mart_name, CAST(count(*) AS BIGINT) AS row_count FROM ({sql})"
+    for m, sql in _MARTS_SQL.items()
+)

@@ -6,7 +6,7 @@ caller decides whether to show, count or write it.
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -238,8 +238,8 @@ def inventory_analytics(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------------------- layer rebuilds and merges
 
-UPSERT_CUTOFF = datetime(2022, 7, 1)
-REFRESH_CUTOFF = datetime(2023, 1, 1)
+UPSERT_CUTOFF = datetime(2022, 7, 1, tzinfo=timezone.utc)
+REFRESH_CUTOFF = datetime(2023, 1, 1, tzinfo=timezone.utc)
 
 
 def _store(spark: SparkSession, purpose: str, env: str = "dev") -> TableStore:

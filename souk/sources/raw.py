@@ -32,8 +32,15 @@ def raw_name(dataset: str) -> str:
     return f"raw_{dataset}"
 
 
+def use_utc(spark: SparkSession) -> None:
+    """Delivered times are UTC wall clock: parse, truncate to dates and compare them in UTC."""
+    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
 def raw_table(spark: SparkSession, folder: str, dataset: str) -> DataFrame:
-    """The raw table of ``dataset`` under ``folder``."""
+    """The raw table of ``dataset`` under ``folder`` (the session is switched to UTC)."""
+    use_utc(spark)
     return spark.read.parquet(os.path.join(folder, f"{raw_name(dataset)}.parquet"))
 
 

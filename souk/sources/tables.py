@@ -85,7 +85,11 @@ class TableStore:
             df.write.mode("overwrite").parquet(staged)
             df = self.spark.read.parquet(staged)
         obs = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
-        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite")
+        writer = (
+            df.observe(obs, F.count(F.lit(1)).alias("rows"))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "static")
+        )
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(layer, name))
