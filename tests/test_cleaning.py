@@ -42,6 +42,7 @@ def test_strict_cast_fails_the_job(spark):
 
 
 def test_tolerant_cast_keeps_the_row(spark):
+    # Made-up corrupted values for the test: a price with currency and comma, a zero date.
     schema = (
         "order_id string, order_item_id string, product_id string, seller_id string, "
         "shipping_limit_date string, price string, freight_value string, "

@@ -36,6 +36,7 @@ def test_delivery_days_and_lateness(spark):
 
 
 def test_text_scores(spark):
+    # Made-up review scores for the test, including an unreadable one.
     orders = _orders(spark, [("o", "c", "canceled", T, None, None)])
     customers = spark.createDataFrame([("c", "SP")], "customer_id string, customer_state string")
     reviews = spark.createDataFrame(

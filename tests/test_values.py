@@ -4,6 +4,7 @@ from souk.functions.values import date_key, decimal_or_null, is_invalid, timesta
 
 
 def test_decimal_text(spark):
+    # Made-up delivered texts for the test, including deliberately malformed numbers.
     rows = [("45.90",), (" 4",), ("5.0",), ("-1e3",), (".5",), ("R$ 45,90",), ("45,90",), ("N/A",),
             ("x",), ("",), (None,), ("1.5d",), ("NaN",), ("+7",)]
     df = spark.createDataFrame(rows, "v string").select(decimal_or_null("v").alias("d"))
