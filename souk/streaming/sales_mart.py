@@ -4,14 +4,17 @@ One streaming query reads the four bronze folders as file streams (each oldest f
 unions them, so every micro-batch carries the rows of all four that arrived in the same
 window of load time. Each micro-batch:
 
-1. appends its rows of each dataset to that dataset's bronze log (one partition per
-   micro-batch, overwritten on replay, so nothing is applied twice);
-2. derives silver before and after the batch from the log (survivor rule per key);
-3. rewrites only the mart partitions of the sale dates the batch touches (status changes
+1. merges its rows of each dataset into that dataset's silver snapshot (survivor rule per
+   key), reading the snapshot of the previous micro-batch and writing the other of two
+   slots, so the work per micro-batch follows the size of silver, not of all history;
+2. rewrites only the mart partitions of the sale dates the batch touches (status changes
    moving an order in or out of 'delivered', late items, a product's new category, a
    customer's new state), and clears a touched date left without sales.
 
-State is the logs plus the stream checkpoint, so a restarted stream resumes exactly.
+Micro-batch ``n`` reads slot ``(n - 1) % 2`` and writes slot ``n % 2``, so a micro-batch
+replayed after a crash still finds the state from before it: a replay repeats the same
+writes. State is the two slots plus the stream checkpoint, so a restarted stream resumes
+exactly.
 """
 
 from __future__ import annotations
@@ -23,12 +26,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from souk.plans.cleaning import clean_dataset
-from souk.plans.flows import refresh_touched_dates
+from souk.plans.flows import merge_latest, refresh_touched_dates
 from souk.sources.tables import TableStore, path_exists
 
 INPUTS = ("orders", "order_items", "products", "customers")
 MART = "mart_sales_performance"
-BATCH = "_batch"
 DATASET = "_dataset"
 
 
@@ -54,29 +56,27 @@ class _MartRefresher:
         self.store = store
         self.schemas = schemas
 
-    def _log(self, dataset: str) -> str:
-        return self.store.path("bronze_log", dataset)
+    def _slot(self, dataset: str, batch_id: int) -> str:
+        return self.store.path("silver_state", f"{dataset}/slot={batch_id % 2}")
 
-    def _silver(self, dataset: str, upto: int, run: datetime) -> DataFrame:
+    def _previous(self, dataset: str, batch_id: int, run: datetime) -> DataFrame:
         spark = self.store.spark
-        cols = [f.name for f in self.schemas[dataset].fields]
-        if path_exists(spark, self._log(dataset)):
-            log = spark.read.parquet(self._log(dataset)).where(F.col(BATCH) <= upto).select(*cols)
-        else:
-            log = spark.createDataFrame([], self.schemas[dataset])
-        return clean_dataset(log, dataset, run)
+        path = self._slot(dataset, batch_id - 1)
+        if batch_id > 0 and path_exists(spark, path):
+            return spark.read.parquet(path)
+        return clean_dataset(spark.createDataFrame([], self.schemas[dataset]), dataset, run)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         run = datetime.now(timezone.utc).replace(tzinfo=None)
         batch = batch.persist()
-        arrived = {}
+        arrived, old, new = {}, {}, {}
         for d in INPUTS:
             cols = [f.name for f in self.schemas[d].fields]
-            rows = batch.where(F.col(DATASET) == d).select(*cols)
-            rows.write.mode("overwrite").parquet(f"{self._log(d)}/{BATCH}={batch_id}")
-            arrived[d] = rows
-        old = {d: self._silver(d, batch_id - 1, run) for d in INPUTS}
-        new = {d: self._silver(d, batch_id, run) for d in INPUTS}
+            arrived[d] = batch.where(F.col(DATASET) == d).select(*cols)
+            old[d] = self._previous(d, batch_id, run)
+            merged = merge_latest(old[d], arrived[d], d, run)
+            merged.write.mode("overwrite").parquet(self._slot(d, batch_id))
+            new[d] = self.store.spark.read.parquet(self._slot(d, batch_id))
         refresh_touched_dates(self.store, MART, old, new, arrived, run)
         batch.unpersist()
 
