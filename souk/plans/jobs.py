@@ -115,17 +115,29 @@ def referential_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_order_items(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.quarantine_order_items(raw_table(spark, folder, "order_items"))
+    """Kept order items with their failed rules; trusted rows are written to silver and the
+    rest to the quarantine table of a fresh store."""
+    raw = raw_table(spark, folder, "order_items")
+    quality.write_quarantine_split(_store(spark, "quarantine-items"), raw, "order_items", flows.now_utc())
+    return quality.quarantine_order_items(raw)
 
 
 def quarantine_order_reviews(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.quarantine_order_reviews(raw_table(spark, folder, "order_reviews"))
+    """Kept reviews with their failed rules; trusted rows are written to silver and the rest
+    to the quarantine table of a fresh store."""
+    raw = raw_table(spark, folder, "order_reviews")
+    quality.write_quarantine_split(_store(spark, "quarantine-reviews"), raw, "order_reviews", flows.now_utc())
+    return quality.quarantine_order_reviews(raw)
 
 
 def data_quality_results(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.data_quality_results(
+    """Rule failures per dataset and rule, appended to the quality history of a fresh store."""
+    results = quality.data_quality_results(
         raw_table(spark, folder, "order_items"), raw_table(spark, folder, "order_reviews")
     )
+    store = _store(spark, "quality")
+    quality.append_quality_results(store, results, flows.now_utc())
+    return store.read("quality", "data_quality_results").drop("checked_at")
 
 
 def standardize_text_columns(spark: SparkSession, folder: str) -> DataFrame:

@@ -211,6 +211,36 @@ def split_quarantine(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     return flagged.where(~F.col("quarantined")), flagged.where(F.col("quarantined"))
 
 
+def write_quarantine_split(store, raw: DataFrame, dataset: str, run_time=None) -> dict[str, int]:
+    """Write a dataset's trusted rows to silver and the rest to ``quarantine_<dataset>``.
+
+    Rows are the survivors of the cleaning rule (one per key). Trusted rows are typed as
+    the cleaner types them; quarantined rows keep their raw text and the rules they
+    failed. Returns the rows written to each table.
+    """
+    from souk.plans.cleaning import stamp, typed
+
+    rule = RULES[dataset]
+    rules = order_item_rules() if dataset == "order_items" else order_review_rules()
+    flagged = flag_rows(keep_latest(raw, rule.keys), rules).withColumn("_checked_at", stamp(run_time))
+    trusted, held = split_quarantine(flagged)
+    typed_cols = {c: typed(c, t) for c, t in rule.typed_columns.items() if c in raw.columns}
+    silver = trusted.withColumns(typed_cols).drop("failed_rules", "quarantined", "_checked_at")
+    return {
+        "silver": store.overwrite(silver.withColumn("_silver_timestamp", stamp(run_time)), "silver", dataset),
+        "quarantine": store.overwrite(held, "quarantine", f"quarantine_{dataset}"),
+    }
+
+
+def append_quality_results(store, results: DataFrame, run_time=None) -> DataFrame:
+    """Append one run's rule results, stamped with the run time, to the quality history."""
+    from souk.plans.cleaning import stamp
+
+    stamped = results.withColumn("checked_at", stamp(run_time))
+    store.append(stamped, "quality", "data_quality_results")
+    return stamped
+
+
 def rule_results(name: str, flagged: DataFrame, rule_names: Sequence[str]) -> DataFrame:
     """Rows checked and failed per rule, from one pass over flagged rows."""
     counts = flagged.agg(

@@ -120,3 +120,16 @@ def test_delivery_quantiles_are_close_to_exact_positions(spark, small):
             target = math.ceil(q * n)
             positions = [i + 1 for i, x in enumerate(values) if x == value]
             assert positions and min(abs(p - target) for p in positions) <= max(1, 0.01 * n)
+
+
+def test_quarantine_split_adds_up_to_clean_rows(spark, small, scratch):
+    from souk.plans import quality
+    from souk.plans.cleaning import clean_dataset
+    from souk.sources.raw import raw_table
+    from souk.sources.tables import TableStore
+
+    store = TableStore(spark, scratch, "dev")
+    raw = raw_table(spark, small, "order_items")
+    written = quality.write_quarantine_split(store, raw, "order_items")
+    assert written["silver"] + written["quarantine"] == clean_dataset(raw, "order_items").count()
+    assert store.read("quarantine", "quarantine_order_items").where("size(failed_rules) = 0").count() == 0
