@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from souk.functions.values import decimal_or_null
-from souk.operators.history import type2_history, versions
+from souk.operators.history import extend_type2, type2_history, versions
 from souk.sources.raw import LINEAGE
 
 
@@ -88,3 +88,24 @@ def scd2_products(raw_products: DataFrame) -> DataFrame:
         "effective_end_date",
         "is_current",
     )
+
+
+def _typed_products(raw_products: DataFrame) -> DataFrame:
+    return raw_products.select(
+        "product_id",
+        F.coalesce("product_category_name", F.lit("Unknown")).alias("product_category_name"),
+        *[decimal_or_null(m).alias(m) for m in PRODUCT_MEASURES],
+        "_ingestion_timestamp",
+        "_source_file",
+    )
+
+
+def extend_history(history: DataFrame, later_raw: DataFrame, dataset: str) -> DataFrame:
+    """Apply a later raw load of customers, sellers or products to their type 2 history."""
+    if dataset == "customers":
+        key, tracked, batch = "customer_id", CUSTOMER_TRACKED, later_raw
+    elif dataset == "sellers":
+        key, tracked, batch = "seller_id", SELLER_TRACKED, later_raw
+    else:
+        key, tracked, batch = "product_id", ["product_category_name", *PRODUCT_MEASURES], _typed_products(later_raw)
+    return extend_type2(history, batch.where(F.col(key).isNotNull()), [key], tracked)

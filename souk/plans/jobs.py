@@ -9,6 +9,7 @@ from __future__ import annotations
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from souk.functions.text import normal_city, normal_state, normal_zip_prefix, record_hash
 from souk.plans import analytics, changes, flows, marts, profiling, quality, warehouse
@@ -167,16 +168,32 @@ def order_status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     return changes.order_status_transitions(raw_table(spark, folder, "orders"))
 
 
+HISTORY_CUTOFF = datetime(2022, 7, 1, tzinfo=timezone.utc)
+
+
+def _scd2(spark: SparkSession, folder: str, dataset: str, build) -> DataFrame:
+    """History built from loads before the cutoff and written; then the later loads are
+    applied to it (closing changed versions, adding new ones) and the table is rewritten."""
+    raw = raw_table(spark, folder, dataset)
+    store = _store(spark, f"history-{dataset}")
+    name = f"{dataset}_history"
+    store.overwrite(build(raw.where(F.col("_ingestion_timestamp") < HISTORY_CUTOFF)), "silver", name)
+    later = raw.where(F.col("_ingestion_timestamp") >= HISTORY_CUTOFF)
+    extended = changes.extend_history(store.read("silver", name), later, dataset)
+    store.overwrite(extended, "silver", name, stage=True)
+    return store.read("silver", name)
+
+
 def scd2_customers(spark: SparkSession, folder: str) -> DataFrame:
-    return changes.scd2_customers(raw_table(spark, folder, "customers"))
+    return _scd2(spark, folder, "customers", changes.scd2_customers)
 
 
 def scd2_products(spark: SparkSession, folder: str) -> DataFrame:
-    return changes.scd2_products(raw_table(spark, folder, "products"))
+    return _scd2(spark, folder, "products", changes.scd2_products)
 
 
 def scd2_sellers(spark: SparkSession, folder: str) -> DataFrame:
-    return changes.scd2_sellers(raw_table(spark, folder, "sellers"))
+    return _scd2(spark, folder, "sellers", changes.scd2_sellers)
 
 
 # ---------------------------------------------------------------- star schema
