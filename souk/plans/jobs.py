@@ -18,12 +18,23 @@ from souk.sources.raw import DATASETS, raw_name, raw_table, raw_tables, silver_t
 from souk.sources.tables import TableStore, new_scratch_folder
 
 
+def _written(spark: SparkSession, df: DataFrame, layer: str, name: str) -> DataFrame:
+    """Overwrite ``name`` in a fresh store under the shared checkpoint folder; read it back."""
+    store = _store(spark, f"{layer}-{name}")
+    store.overwrite(df, layer, name)
+    return store.read(layer, name)
+
+
 def _cleaner(dataset: str):
     def job(spark: SparkSession, folder: str) -> DataFrame:
-        return clean_dataset(raw_table(spark, folder, dataset), dataset)
+        cleaned = clean_dataset(raw_table(spark, folder, dataset), dataset, flows.now_utc())
+        return _written(spark, cleaned, "silver", dataset)
 
     job.__name__ = f"clean_{dataset}"
-    job.__doc__ = f"Silver {dataset}: typed, one current row per key, stamped with the run time."
+    job.__doc__ = (
+        f"Silver {dataset}: typed, one current row per key, stamped with the run time; the "
+        "table is overwritten in full and returned as read back."
+    )
     return job
 
 
@@ -39,28 +50,42 @@ clean_category_translation = _cleaner("category_translation")
 
 
 def mart_sales_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily sales of delivered orders by category and state; gold table overwritten."""
     s = silver_tables(spark, folder, ["orders", "order_items", "products", "customers"])
-    return marts.mart_sales_performance(s["orders"], s["order_items"], s["products"], s["customers"])
+    mart = marts.mart_sales_performance(
+        s["orders"], s["order_items"], s["products"], s["customers"], flows.now_utc()
+    )
+    return _written(spark, mart, "gold", "mart_sales_performance")
 
 
 def mart_logistics_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily delivery performance by customer state; gold table overwritten."""
     s = silver_tables(spark, folder, ["orders", "customers"])
-    return marts.mart_logistics_performance(s["orders"], s["customers"])
+    mart = marts.mart_logistics_performance(s["orders"], s["customers"], flows.now_utc())
+    return _written(spark, mart, "gold", "mart_logistics_performance")
 
 
 def mart_payment_behavior(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily payment behaviour by payment type; gold table overwritten."""
     s = silver_tables(spark, folder, ["order_payments", "orders"])
-    return marts.mart_payment_behavior(s["order_payments"], s["orders"])
+    mart = marts.mart_payment_behavior(s["order_payments"], s["orders"], flows.now_utc())
+    return _written(spark, mart, "gold", "mart_payment_behavior")
 
 
 def mart_customer_satisfaction(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily review satisfaction by customer state; gold table overwritten."""
     s = silver_tables(spark, folder, ["order_reviews", "orders", "customers"])
-    return marts.mart_customer_satisfaction(s["order_reviews"], s["orders"], s["customers"])
+    mart = marts.mart_customer_satisfaction(
+        s["order_reviews"], s["orders"], s["customers"], flows.now_utc()
+    )
+    return _written(spark, mart, "gold", "mart_customer_satisfaction")
 
 
 def mart_seller_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily performance per seller over delivered orders; gold table overwritten."""
     s = silver_tables(spark, folder, ["sellers", "order_items", "orders"])
-    return marts.mart_seller_performance(s["sellers"], s["order_items"], s["orders"])
+    mart = marts.mart_seller_performance(s["sellers"], s["order_items"], s["orders"], flows.now_utc())
+    return _written(spark, mart, "gold", "mart_seller_performance")
 
 
 # ---------------------------------------------------------------- profiling

@@ -78,6 +78,11 @@ def test_sales_and_seller_revenue_agree_without_unknown_sellers(spark, small):
     assert sellers <= sales
 
 
-def test_status_filter_reaches_the_scan(spark, small):
-    plan = jobs.mart_sales_performance(spark, small)._jdf.queryExecution().executedPlan().toString()
+def test_plan_has_no_python_udf_or_cartesian_product(spark, small):
+    from souk.sources.raw import silver_tables
+
+    s = silver_tables(spark, small, ["orders", "order_items", "products", "customers"])
+    mart = marts.mart_sales_performance(s["orders"], s["order_items"], s["products"], s["customers"])
+    plan = mart._jdf.queryExecution().executedPlan().toString()
     assert "order_status" in plan and "PythonUDF" not in plan and "CartesianProduct" not in plan
+    assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
