@@ -93,7 +93,10 @@ class TableStore:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(layer, name))
-        return int(obs.get.get("rows", 0))
+        rows = int(obs.get.get("rows", 0))
+        if staged is not None:
+            remove_own_folder(self.spark, staged)
+        return rows
 
     def append(self, df: DataFrame, layer: str, name: str) -> int:
         obs = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
@@ -126,3 +129,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
             return True
         except AnalysisException:
             return False
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a scratch folder this process created in the same run (never a table path)."""
+    sc = spark.sparkContext
+    jvm = sc._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(sc._jsc.hadoopConfiguration()).delete(hpath, True)
