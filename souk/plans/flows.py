@@ -10,7 +10,6 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from souk.operators.dedup import keep_latest
 from souk.plans import marts
 from souk.plans.cleaning import RULES, clean_dataset
 from souk.sources.raw import DATASETS
