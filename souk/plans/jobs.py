@@ -1,7 +1,9 @@
 """Runnable jobs over a folder of raw tables: ``job(spark, folder) -> DataFrame``.
 
-Each job reads the raw Parquet tables under ``folder`` and returns its result lazily; the
-caller decides whether to show, count or write it.
+Each job reads the raw Parquet tables under ``folder``. Reports and analyses return their
+result lazily; jobs whose purpose is a table (silver and gold tables, merges, refreshes,
+histories, quarantine splits) first write it to a fresh store under the session's shared
+checkpoint folder and return it as read back.
 """
 
 from __future__ import annotations
