@@ -593,3 +593,23 @@ GOLD_REBUILD_ALL_SQL = "\nUNION ALL\n".join(
     f"SELECT '{m}' AS mart_name, CAST(count(*) AS BIGINT) AS row_count FROM ({sql})"
     for m, sql in _MARTS_SQL.items()
 )
+
+PAYMENT_RECONCILIATION_SQL = with_silver(
+    """
+, f AS (
+  SELECT o.order_id, CAST(o.order_purchase_timestamp AS DATE) AS purchase_date,
+         (SELECT count(*) FROM s_order_items i WHERE i.order_id = o.order_id) AS item_count,
+         coalesce((SELECT sum(price) FROM s_order_items i WHERE i.order_id = o.order_id), 0)
+           + coalesce((SELECT sum(freight_value) FROM s_order_items i WHERE i.order_id = o.order_id), 0) AS expected,
+         (SELECT sum(payment_value) FROM s_order_payments p WHERE p.order_id = o.order_id) AS paid
+  FROM s_orders o WHERE o.order_id IS NOT NULL)
+SELECT purchase_date, CAST(count(*) AS BIGINT) AS orders,
+       CAST(count(*) FILTER (WHERE item_count > 0 AND round(abs(paid - expected), 2) <= 0.01) AS BIGINT) AS matched,
+       CAST(count(*) FILTER (WHERE item_count > 0 AND round(abs(paid - expected), 2) > 0.01) AS BIGINT) AS mismatched,
+       CAST(count(*) FILTER (WHERE item_count > 0 AND paid IS NULL) AS BIGINT) AS unpaid,
+       CAST(count(*) FILTER (WHERE item_count = 0) AS BIGINT) AS without_items,
+       sum(CASE WHEN item_count > 0 THEN round(abs(paid - expected), 2) END) AS total_abs_difference
+FROM f GROUP BY purchase_date
+""",
+    ["orders", "order_items", "order_payments"],
+)

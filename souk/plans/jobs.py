@@ -348,3 +348,9 @@ def incremental_mart_refresh(spark: SparkSession, folder: str) -> DataFrame:
         "sale_date", "product_category_name", "customer_state", "total_items_sold", "total_revenue",
         "total_freight", "_gold_timestamp",
     )
+
+
+def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Per purchase day: orders whose payments match their items' price plus freight."""
+    s = silver_tables(spark, folder, ["orders", "order_items", "order_payments"])
+    return warehouse.payment_reconciliation(s["orders"], s["order_items"], s["order_payments"])
