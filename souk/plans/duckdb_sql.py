@@ -613,3 +613,17 @@ FROM f GROUP BY purchase_date
 """,
     ["orders", "order_items", "order_payments"],
 )
+
+SELLER_SHIPPING_COMPLIANCE_SQL = with_silver(
+    f"""
+SELECT i.seller_id, CAST(date_trunc('month', CAST(o.order_purchase_timestamp AS DATE)) AS DATE) AS purchase_month,
+       CAST(count(*) AS BIGINT) AS items,
+       CAST(count(*) FILTER (WHERE o.order_delivered_carrier_date IS NOT NULL AND i.shipping_limit_date IS NOT NULL) AS BIGINT) AS handoffs,
+       CAST(count(*) FILTER (WHERE o.order_delivered_carrier_date > i.shipping_limit_date) AS BIGINT) AS late_handoffs,
+       {_pct("count(*) FILTER (WHERE o.order_delivered_carrier_date > i.shipping_limit_date)",
+             "count(*) FILTER (WHERE o.order_delivered_carrier_date IS NOT NULL AND i.shipping_limit_date IS NOT NULL)")} AS late_pct
+FROM s_order_items i LEFT JOIN (SELECT * FROM s_orders WHERE order_id IS NOT NULL) o ON o.order_id = i.order_id
+GROUP BY 1, 2
+""",
+    ["order_items", "orders"],
+)

@@ -354,3 +354,9 @@ def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """Per purchase day: orders whose payments match their items' price plus freight."""
     s = silver_tables(spark, folder, ["orders", "order_items", "order_payments"])
     return warehouse.payment_reconciliation(s["orders"], s["order_items"], s["order_payments"])
+
+
+def seller_shipping_compliance(spark: SparkSession, folder: str) -> DataFrame:
+    """Per seller and purchase month: late carrier handoffs against item shipping limits."""
+    s = silver_tables(spark, folder, ["order_items", "orders"])
+    return warehouse.seller_shipping_compliance(s["order_items"], s["orders"])

@@ -12,7 +12,7 @@ SQL_BACKED = [
     "standardize_text_columns", "order_change_log", "order_status_transitions",
     "scd2_customers", "scd2_products", "scd2_sellers", "dim_date", "dim_customer", "dim_product",
     "dim_seller", "dim_geography", "fact_orders", "fact_order_items", "fact_payments", "fact_reviews",
-    "payment_reconciliation",
+    "payment_reconciliation", "seller_shipping_compliance",
 ]
 
 
