@@ -25,3 +25,27 @@ def test_whole_number_and_date_key(spark):
     assert [r[0] for r in df.select(whole_or_null("v")).collect()] == [3, 12, None, 0, None]
     d = spark.range(1).select(date_key(F.lit("2023-07-09").cast("date")).alias("k")).first().k
     assert d == 20230709
+
+
+def test_decimal_text_agrees_with_python_parsing(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    digits = st.text(alphabet="0123456789", min_size=1, max_size=6)
+    number = st.builds(
+        lambda sign, whole, frac, exp, pad: f"{pad}{sign}{whole}{frac}{exp}{pad}",
+        st.sampled_from(["", "+", "-"]),
+        digits,
+        st.one_of(st.just(""), digits.map(lambda d: "." + d)),
+        st.one_of(st.just(""), st.builds(lambda s, d: f"e{s}{d}", st.sampled_from(["", "-", "+"]), st.integers(0, 20))),
+        st.sampled_from(["", " ", "  "]),
+    )
+
+    @settings(max_examples=5, deadline=None)
+    @given(st.lists(number, min_size=50, max_size=50))
+    def check(texts):
+        df = spark.createDataFrame([(t,) for t in texts], "v string").select(decimal_or_null("v").alias("d"))
+        got = [r.d for r in df.collect()]
+        assert got == [float(t) for t in texts]
+
+    check()
