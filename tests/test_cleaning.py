@@ -86,3 +86,12 @@ def test_cleaning_is_idempotent_on_keys(spark, small):
     df = clean_dataset(raw_table(spark, small, "orders"), "orders")
     assert df.count() == df.select("order_id").distinct().count()
     assert df.agg(F.count_if(F.col("order_id").isNull())).first()[0] <= 1
+
+
+def test_survivor_ignores_row_order_and_partitioning(spark, small):
+    raw = raw_table(spark, small, "orders")
+    shuffled = raw.repartition(7).orderBy(F.rand(seed=3)).repartition(5)
+    cols = [c for c in raw.columns]
+    a = clean_dataset(raw, "orders").select(cols)
+    b = clean_dataset(shuffled, "orders").select(cols)
+    assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
