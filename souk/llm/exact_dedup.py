@@ -66,7 +66,8 @@ def mark_exact_copies(documents: DataFrame) -> DataFrame:
         )
         split = stages.write(
             rows.withColumn("digit", digit)
-            .join(groups, ["part", "digit"], "left")
+            # Groups grow with the documents, so they are merged in, not broadcast, at every size.
+            .join(groups.hint("merge"), ["part", "digit"], "left")
             .select(
                 "doc_id", "text_sha256", "keep_id", "group_size", F.col("next_part").alias("part"),
                 # A document alone in its group is settled: its text travels no further.
