@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from souk.llm.exact_dedup import mark_exact_copies
+from souk.llm.language import predict_language
+from souk.llm.quality import score_quality
+from souk.llm.toxicity import score_toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -14,3 +17,18 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents repeat the whole text of another, and which of them stays."""
     return mark_exact_copies(_table(spark, folder, "documents"))
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of good quality of every document, learnt from the labelled ones."""
+    return score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability of toxic content of every document, learnt from the labelled ones."""
+    return score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+
+
+def document_language(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted language of every document."""
+    return predict_language(_table(spark, folder, "documents"))

@@ -10,6 +10,7 @@ import xxhash
 WORD = re.compile(r"\w+")
 SHINGLE_WORDS = 5
 _CACHED_WORDS = 500_000
+_LONGEST_CACHED = 64
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -19,7 +20,7 @@ def words_of(text: str | None) -> list[str]:
 
 
 class BoundedCache(dict):
-    """Computes a value per key once; starts anew when it holds ``limit`` keys."""
+    """Computes a value per word once; starts anew at ``limit`` words and never keeps huge ones."""
 
     def __init__(self, compute, limit: int = _CACHED_WORDS):
         super().__init__()
@@ -27,9 +28,11 @@ class BoundedCache(dict):
         self._limit = limit
 
     def __missing__(self, key):
-        if len(self) >= self._limit:
-            self.clear()
-        value = self[key] = self._compute(key)
+        value = self._compute(key)
+        if len(key) <= _LONGEST_CACHED:
+            if len(self) >= self._limit:
+                self.clear()
+            self[key] = value
         return value
 
 
