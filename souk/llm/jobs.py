@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from souk.llm.exact_dedup import mark_exact_copies
 from souk.llm.language import predict_language
+from souk.llm.packing import pack_documents
 from souk.llm.quality import score_quality
 from souk.llm.toxicity import score_toxicity
 
@@ -14,6 +17,10 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def tokenizer_file() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents repeat the whole text of another, and which of them stays."""
     return mark_exact_copies(_table(spark, folder, "documents"))
@@ -32,3 +39,8 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 def document_language(spark: SparkSession, folder: str) -> DataFrame:
     """Predicted language of every document."""
     return predict_language(_table(spark, folder, "documents"))
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Training sequences of all documents, for the tokenizer file in ``$TOKENIZER_DIR``."""
+    return pack_documents(_table(spark, folder, "documents"), tokenizer_file())
