@@ -6,8 +6,10 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from souk.llm.decontaminate import find_leaks
 from souk.llm.exact_dedup import mark_exact_copies
 from souk.llm.language import predict_language
+from souk.llm.near_dedup import near_duplicate_classes
 from souk.llm.packing import pack_documents
 from souk.llm.quality import score_quality
 from souk.llm.toxicity import score_toxicity
@@ -44,3 +46,13 @@ def document_language(spark: SparkSession, folder: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Training sequences of all documents, for the tokenizer file in ``$TOKENIZER_DIR``."""
     return pack_documents(_table(spark, folder, "documents"), tokenizer_file())
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """The class of near-duplicates that each document belongs to."""
+    return near_duplicate_classes(_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Which documents hold which benchmark items."""
+    return find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
