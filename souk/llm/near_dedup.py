@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -147,17 +148,28 @@ def verified_links(documents: DataFrame, pairs: DataFrame, settings: NearSetting
     )
 
 
-def _in_two_bands(members: DataFrame) -> DataFrame:
-    """Regroups members by every two of their bands, of which each has a few at most.
+def likeliest_leads(in_band: DataFrame) -> DataFrame:
+    """For every document the smaller id that leads most of its bands: ``doc_id, lead``."""
+    votes = in_band.where("doc_id <> low").groupBy("doc_id", "low").agg(F.count(F.lit(1)).alias("n"))
+    best = votes.groupBy("doc_id").agg(F.max(F.struct("n", (-F.col("low")).alias("minus"))).alias("best"))
+    return best.select("doc_id", (-F.col("best.minus")).alias("lead"))
 
-    Similar texts share about nine bands, texts with just a passage in common hardly ever two.
+
+def other_leads(in_band: DataFrame, open_documents: DataFrame, compared: DataFrame, marks: DataFrame) -> DataFrame:
+    """For documents still without a link all other leads that share two or more of their bands.
+
+    Similar texts share nine of 28 bands on average, texts with a mere passage in common rarely two.
     """
-    later = "slice(bands, i + 2, size(bands))"
-    two = F.expr(f"flatten(transform(bands, (x, i) -> transform({later}, y -> xxhash64(x, y))))")
-    return (
-        members.groupBy("doc_id").agg(F.array_sort(F.collect_set("band")).alias("bands"))
-        .where("size(bands) > 1").select("doc_id", F.explode(two).alias("band"))
+    mine = in_band.join(open_documents.hint("merge"), "doc_id", "left_semi")
+    pairs = (
+        mine.select("doc_id", F.explode(F.array("low", "high", "any.doc_id")).alias("lead"))
+        .where("doc_id <> lead").distinct()
+        .join(compared.hint("merge"), ["doc_id", "lead"], "left_anti")
     )
+    bands = marks.select("doc_id", "bands")
+    of_lead = marks.select(F.col("doc_id").alias("lead"), F.col("bands").alias("lead_bands"))
+    both = pairs.join(bands.hint("merge"), "doc_id").join(of_lead.hint("merge"), "lead")
+    return both.where(F.size(F.array_intersect("bands", "lead_bands")) > 1).select("doc_id", "lead").distinct()
 
 
 def near_duplicate_classes(documents: DataFrame, settings: NearSettings = NearSettings()) -> DataFrame:
@@ -165,9 +177,9 @@ def near_duplicate_classes(documents: DataFrame, settings: NearSettings = NearSe
 
     Texts are linked when at least ``similarity`` of their five-word shingles are common, case
     and punctuation aside; a class holds all that links connect and is named by its smallest
-    ``doc_id``. Texts of the same words enter the search once. Documents that share a band are
-    compared with the smallest and the largest id there, never all with all; those similar to
-    neither are compared again among those that share two bands, until none is left. Texts without a word (NULL
+    ``doc_id``. Texts of the same words enter the search once. A document is first compared
+    with the smallest id of most of its bands; one that is not similar to it is compared with
+    up to three documents of each band, never all with all. Texts without a word (NULL
     and empty ones too) have no duplicates; rows without an id get a NULL class. Repeated ids
     count as one document.
     """
@@ -181,41 +193,23 @@ def near_duplicate_classes(documents: DataFrame, settings: NearSettings = NearSe
     )]
     distinct_texts = marks.join(first.select(F.col("b").alias("doc_id")).hint("merge"), "doc_id", "left_semi")
     members = stages.write(distinct_texts.select("doc_id", F.explode("bands").alias("band")))
-    compared, first_round = None, True
-    while True:
-        ends = (
-            members.groupBy("band")
-            .agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
-            .where("low < high")
+    ends = (
+        members.groupBy("band")
+        .agg(
+            F.min("doc_id").alias("low"),
+            F.max("doc_id").alias("high"),
+            F.min(F.struct(F.xxhash64("doc_id", "band").alias("order"), "doc_id")).alias("any"),
         )
-        in_band = members.join(ends.hint("merge"), "band")
-        leads = F.explode(F.array("low", "high")).alias("lead")
-        # The two ends of a band are compared once, with the smaller as lead.
-        met = (F.col("doc_id") != F.col("lead")) & ~((F.col("doc_id") == F.col("low")) & (F.col("lead") == F.col("high")))
-        pairs = in_band.select("doc_id", "low", "high", leads).where(met).select("doc_id", "lead").distinct()
-        if compared is not None:
-            pairs = pairs.join(compared.hint("merge"), ["doc_id", "lead"], "left_anti")
-        pairs = stages.write(pairs)
-        if not pairs.isEmpty():
-            links.append(stages.write(verified_links(narrow, pairs, settings)))
-            compared = pairs if compared is None else compared.unionByName(pairs)
-        linked = links[-1].select(F.col("a").alias("doc_id"), F.col("b").alias("lead"))
-        open_members = (
-            in_band.where("doc_id <> low AND doc_id <> high").alias("m")
-            .join(linked.alias("l"), (F.col("m.doc_id") == F.col("l.doc_id"))
-                  & ((F.col("l.lead") == F.col("m.low")) | (F.col("l.lead") == F.col("m.high"))), "left_anti")
-            .select("doc_id", "band")
-        )
-        rest = stages.write(_in_two_bands(open_members) if first_round else open_members)
-        first_round = False
-        stages.drop(members)
-        members = rest
-        if members.isEmpty():
-            break
-    everything = links[0]
-    for more in links[1:]:
-        everything = everything.unionByName(more)
-    classes = connected_components(everything, stages)
+        .where("low < high")
+    )
+    in_band = stages.write(members.join(ends.hint("merge"), "band"))
+    stages.drop(members)
+    likely = stages.write(likeliest_leads(in_band))
+    links.append(stages.write(verified_links(narrow, likely, settings)))
+    still_open = likely.select("doc_id").join(links[-1].select(F.col("a").alias("doc_id")).hint("merge"), "doc_id", "left_anti")
+    others = stages.write(other_leads(in_band, still_open, likely, marks))
+    links.append(stages.write(verified_links(narrow, others, settings)))
+    classes = connected_components(reduce(DataFrame.unionByName, links), stages)
     return (
         documents.select("doc_id")
         .join(classes.select(F.col("a").alias("doc_id"), F.col("b").alias("first_id")).hint("merge"), "doc_id", "left")
