@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame, SparkSession
 from souk.llm.decontaminate import find_leaks
 from souk.llm.exact_dedup import mark_exact_copies
 from souk.llm.language import predict_language
+from souk.llm.line_dedup import drop_repeated_lines
 from souk.llm.near_dedup import near_duplicate_classes
 from souk.llm.packing import pack_documents
 from souk.llm.quality import score_quality
 from souk.llm.toxicity import score_toxicity
+from souk.llm.warc import read_archives, write_archives
+from souk.sources.tables import new_scratch_folder
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -56,3 +59,15 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents hold which benchmark items."""
     return find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def texts_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents without the runs of lines that an earlier document already has."""
+    return drop_repeated_lines(_table(spark, folder, "documents"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """What web archives of all pages hold, as read back from them."""
+    target = new_scratch_folder(spark, "archives")
+    write_archives(_table(spark, folder, "pages"), target)
+    return read_archives(spark, target).drop("payload")
