@@ -12,6 +12,7 @@ from souk.llm.language import predict_language
 from souk.llm.line_dedup import drop_repeated_lines
 from souk.llm.near_dedup import near_duplicate_classes
 from souk.llm.packing import pack_documents
+from souk.llm.personal_data import personal_data_spans
 from souk.llm.quality import score_quality
 from souk.llm.toxicity import score_toxicity
 from souk.llm.warc import read_archives, write_archives
@@ -71,3 +72,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     target = new_scratch_folder(spark, "archives")
     write_archives(_table(spark, folder, "pages"), target)
     return read_archives(spark, target).drop("payload")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds e-mail and network addresses, card and phone numbers and the like."""
+    return personal_data_spans(_table(spark, folder, "documents"))
