@@ -18,10 +18,10 @@ from souk.plans.marts import delivered_orders, sales_by_product
 def approx_daily_unique_buyers(orders: DataFrame, customers: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Orders and estimated distinct persons per purchase day and customer state."""
     joined = orders.select(
-        "order_id", "customer_id", F.to_date("order_purchase_timestamp").alias("sale_date")
+        "customer_id", F.to_date("order_purchase_timestamp").alias("sale_date")
     ).join(customers.select("customer_id", "customer_unique_id", "customer_state"), "customer_id", "inner")
     return joined.groupBy("sale_date", "customer_state").agg(
-        F.count("order_id").alias("orders"),
+        F.count(F.lit(1)).alias("orders"),
         F.approx_count_distinct("customer_unique_id", rsd).cast("bigint").alias("unique_buyers_est"),
     )
 

@@ -122,7 +122,7 @@ GROUP BY ALL
 MART_LOGISTICS_PERFORMANCE_SQL = with_silver(
     """
 SELECT CAST(o.order_purchase_timestamp AS DATE) AS sale_date, c.customer_state,
-       CAST(count(o.order_id) AS BIGINT) AS total_orders,
+       CAST(count(*) AS BIGINT) AS total_orders,
        avg(date_diff('day', CAST(o.order_purchase_timestamp AS DATE),
                      CAST(o.order_delivered_customer_date AS DATE))) AS avg_delivery_days,
        CAST(count(*) FILTER (WHERE o.order_delivered_customer_date > o.order_estimated_delivery_date)
@@ -383,7 +383,7 @@ SELECT customer_id,
             ELSE trim(customer_zip_code_prefix, E' \t\n\r\f\x0B') END AS customer_zip_code_prefix,
        strip_accents(lower(regexp_replace(trim(customer_city, E' \t\n\r\f\x0B'), '\s+', ' ', 'g')))
            AS customer_city,
-       upper(regexp_replace(trim(customer_state, E' \t\n\r\f\x0B'), '\s+', ' ', 'g')) AS customer_state
+       upper(trim(customer_state, E' \t\n\r\f\x0B')) AS customer_state
 FROM s_customers
 """,
     ["customers"],

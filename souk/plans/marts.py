@@ -83,7 +83,6 @@ def mart_logistics_performance(
 ) -> DataFrame:
     """Daily delivered orders, mean delivery days and late orders per customer state."""
     placed = delivered_orders(orders).select(
-        "order_id",
         "customer_id",
         _sale_date(),
         calendar_days("order_delivered_customer_date", "order_purchase_timestamp").alias(
@@ -95,7 +94,7 @@ def mart_logistics_performance(
     )
     joined = placed.join(customers.select("customer_id", "customer_state"), "customer_id", "inner")
     mart = joined.groupBy("sale_date", "customer_state").agg(
-        F.count("order_id").alias("total_orders"),
+        F.count(F.lit(1)).alias("total_orders"),
         F.avg("delivery_days").alias("avg_delivery_days"),
         F.count_if(F.coalesce(F.col("late"), F.lit(False))).alias("total_delayed_orders"),
     )

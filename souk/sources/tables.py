@@ -16,6 +16,11 @@ from pyspark.sql.utils import AnalysisException
 
 from souk.session import ensure_checkpoint_dir
 
+# A file stream skips unseen files that are this much older than the newest one it has seen
+# (a week unless set), so late deliveries would never load. The price is that a checkpoint
+# remembers every file it has read: about a path's length each.
+NEVER_TOO_OLD = "36500d"
+
 
 def scratch_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder; set to one under the warehouse if unset.

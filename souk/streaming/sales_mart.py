@@ -27,7 +27,7 @@ from pyspark.sql.types import StructType
 
 from souk.plans.cleaning import clean_dataset
 from souk.plans.flows import merge_latest, refresh_touched_dates
-from souk.sources.tables import TableStore, path_exists
+from souk.sources.tables import NEVER_TOO_OLD, TableStore, path_exists
 
 INPUTS = ("orders", "order_items", "products", "customers")
 MART = "mart_sales_performance"
@@ -41,6 +41,7 @@ def bronze_streams(
     streams = [
         spark.readStream.schema(schemas[d])
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", NEVER_TOO_OLD)
         .parquet(sources[d])
         .withColumn(DATASET, F.lit(d))
         for d in INPUTS

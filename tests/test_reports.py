@@ -134,3 +134,26 @@ def test_quarantine_split_adds_up_to_clean_rows(spark, small, scratch):
     written = quality.write_quarantine_split(store, raw, "order_items")
     assert written["silver"] + written["quarantine"] == clean_dataset(raw, "order_items").count()
     assert store.read("quarantine", "quarantine_order_items").where("size(failed_rules) = 0").count() == 0
+
+
+def test_orders_without_id_are_counted(spark):
+    from datetime import datetime
+
+    from souk.plans.analytics import approx_daily_unique_buyers
+    from souk.plans.marts import mart_logistics_performance
+
+    day = datetime(2022, 3, 1, 12)
+    orders = spark.createDataFrame(
+        [("o1", "c1", "delivered", day, day, day), (None, "c1", "delivered", day, day, day)],
+        "order_id string, customer_id string, order_status string, order_purchase_timestamp timestamp,"
+        "order_delivered_customer_date timestamp, order_estimated_delivery_date timestamp",
+    )
+    customers = spark.createDataFrame([("c1", "p1", "SP")], "customer_id string, customer_unique_id string, customer_state string")
+    assert mart_logistics_performance(orders, customers).first().total_orders == 2
+    assert approx_daily_unique_buyers(orders, customers).first().orders == 2
+
+
+def test_state_keeps_inner_blanks(spark):
+    from souk.functions.text import normal_state
+
+    assert spark.createDataFrame([(" s  p ",)], "s string").select(normal_state("s")).first()[0] == "S  P"
