@@ -37,10 +37,14 @@ def fingerprints(documents: DataFrame, run_words: int = RUN_WORDS) -> DataFrame:
     A line long enough to be deleted by itself is a key of its own besides.
     """
     lines = documents.select("doc_id", _lines(F.col("text")).alias("all"))
-    near = lines.select("doc_id", "all", F.posexplode("all").alias("i", "line")).select(
-        "doc_id", "i", "line",
-        F.get("all", F.col("i") - 1).alias("before"), F.get("all", F.col("i") + 1).alias("after"),
+    # Neighbours are looked up inside the array, so that it isn't copied to each of its lines.
+    with_near = F.transform(
+        "all",
+        lambda line, i: F.struct(
+            i.alias("i"), line.alias("line"), F.get("all", i - 1).alias("before"), F.get("all", i + 1).alias("after")
+        ),
     )
+    near = lines.select("doc_id", F.explode(with_near).alias("near")).select("doc_id", "near.*")
     digest = F.col("line.digest")
     with_after = F.when(digest <= F.col("after.digest"), F.struct(
         F.concat(digest, "after.digest").alias("key"), F.col("i").alias("start"), F.array("line", "after").alias("lines")))
