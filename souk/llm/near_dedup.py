@@ -161,17 +161,37 @@ def other_leads(in_band: DataFrame, open_documents: DataFrame, compared: DataFra
     Similar texts share nine of 28 bands on average, texts with a mere passage in common rarely two.
     """
     mine = in_band.join(open_documents.hint("merge"), "doc_id", "left_semi")
-    pairs = (
-        mine.select("doc_id", F.explode(F.array("low", "high", "any.doc_id")).alias("lead"))
-        .where("doc_id <> lead").distinct()
-        .join(compared.hint("merge"), ["doc_id", "lead"], "left_anti")
-    )
+    pairs = mine.select("doc_id", F.explode(F.array("low", "high", "any.doc_id")).alias("lead"))
+    return sharing_bands(pairs, compared, marks)
+
+
+def sharing_bands(pairs: DataFrame, compared: DataFrame, marks: DataFrame) -> DataFrame:
+    """Distinct ``doc_id, lead`` pairs that share two or more bands and are not yet compared."""
+    pairs = pairs.where("doc_id <> lead").distinct().join(compared.hint("merge"), ["doc_id", "lead"], "left_anti")
     bands = marks.select("doc_id", "bands")
     of_lead = marks.select(F.col("doc_id").alias("lead"), F.col("bands").alias("lead_bands"))
     both = pairs.join(bands.hint("merge"), "doc_id").join(of_lead.hint("merge"), "lead")
     return both.where(F.size(F.array_intersect("bands", "lead_bands")) > 1).select("doc_id", "lead").distinct()
 
 
+def bridges(in_band: DataFrame, classes: DataFrame) -> DataFrame:
+    """``doc_id, lead`` pairs of different classes that meet in a band.
+
+    Each band puts up a member of each of two classes, drawn anew per band by a hash, and all its
+    members of other classes are paired with them. Similar texts meet in nine bands on average,
+    so a link that joins two classes gets about as many draws.
+    """
+    named = in_band.select("doc_id", "band").join(
+        classes.select(F.col("a").alias("doc_id"), F.col("b").alias("first_id")).hint("merge"), "doc_id", "left"
+    ).select("doc_id", "band", F.coalesce("first_id", "doc_id").alias("class_id"))
+    drawn = F.struct(F.xxhash64("class_id", "band").alias("o"), "class_id", F.xxhash64("doc_id", "band").alias("p"), "doc_id")
+    ends = named.groupBy("band").agg(F.min(drawn).alias("one"), F.max(drawn).alias("other"))
+    meeting = named.join(ends.where("one.class_id <> other.class_id").hint("merge"), "band")
+    return meeting.select("doc_id", "class_id", F.explode(F.array("one", "other")).alias("end")).where(
+        "class_id <> end.class_id"
+    ).select("doc_id", F.col("end.doc_id").alias("lead"))
+
+
 def near_duplicate_classes(documents: DataFrame, settings: NearSettings = NearSettings()) -> DataFrame:
     """One row per row of ``documents``: ``doc_id, class_id``.
 
@@ -179,7 +199,8 @@ def near_duplicate_classes(documents: DataFrame, settings: NearSettings = NearSe
     and punctuation aside; a class holds all that links connect and is named by its smallest
     ``doc_id``. Texts of the same words enter the search once. A document is first compared
     with the smallest id of most of its bands; one that is not similar to it is compared with
-    up to three documents of each band, never all with all. Texts without a word (NULL
+    up to three documents of each band, never all with all. Classes that still meet in a band
+    are then compared through members drawn from them. Texts without a word (NULL
     and empty ones too) have no duplicates; rows without an id get a NULL class. Repeated ids
     count as one document.
     """
@@ -210,6 +231,8 @@ def near_duplicate_classes(documents: DataFrame, settings: NearSettings = NearSe
     others = stages.write(other_leads(in_band, still_open, likely, marks))
     links.append(stages.write(verified_links(narrow, others, settings)))
     classes = connected_components(reduce(DataFrame.unionByName, links), stages)
+    meeting = stages.write(sharing_bands(bridges(in_band, classes), likely.unionByName(others), marks))
+    classes = connected_components(classes.unionByName(verified_links(narrow, meeting, settings)), stages)
     return (
         documents.select("doc_id")
         .join(classes.select(F.col("a").alias("doc_id"), F.col("b").alias("first_id")).hint("merge"), "doc_id", "left")

@@ -54,6 +54,23 @@ def test_matches_comparing_all_pairs(documents):
     assert {r.doc_id: r.class_id for r in out if r.doc_id is not None} == brute_force(rows)
 
 
+def test_chains_of_edits_stay_whole(documents):
+    """Only neighbours in a chain are similar, so each lost link would split its class."""
+    rng = random.Random(4)
+    ids = rng.sample(range(10_000), 20 * 15)
+    rows = []
+    for _ in range(20):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(300)]
+        for step in range(15):
+            for place in range(step * 20, step * 20 + 20, 5):
+                words[place] = f"new{rng.randrange(10**6)}"
+            rows.append((ids.pop(), " ".join(words)))
+    out = {r.doc_id: r.class_id for r in near_duplicate_classes(documents(rows)).collect()}
+    expected = brute_force(rows)
+    assert len(set(expected.values())) == 20
+    assert out == expected
+
+
 def test_signatures_estimate_similarity():
     common, left, right = (np.arange(a, b, dtype=np.uint64) for a, b in ((0, 700), (1000, 1150), (2000, 2150)))
     one, other = signatures([np.concatenate([common, left]), np.concatenate([common, right])], 4000)
