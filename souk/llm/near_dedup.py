@@ -25,6 +25,7 @@ from souk.llm.words import mix, shingle_hashes, words_of
 
 CHUNK_SHINGLES = 300_000
 GROUP_SPLIT = 500
+SKETCH_BITS = 128
 _ODD = np.uint64(0xD1342543DE82EF95)
 
 
@@ -75,13 +76,31 @@ def band_keys(signature: np.ndarray, settings: NearSettings) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def sketches(signature: np.ndarray) -> np.ndarray:
+    """One bit of each of the first registers, as two 64-bit numbers per text.
+
+    Bits of a register that agrees are equal, those of any other one in half of all cases.
+    """
+    bits = np.zeros((len(signature), SKETCH_BITS), np.uint8)
+    used = signature[:, :SKETCH_BITS]
+    bits[:, : used.shape[1]] = mix(used) & np.uint64(1)
+    return np.packbits(bits, axis=1).view(np.int64)
+
+
+def most_unequal_bits(similarity: float) -> int:
+    """Sketches of texts that are just similar differ in more bits once in about 10,000 times."""
+    unequal = (1 - similarity) / 2
+    return int(SKETCH_BITS * unequal + 4 * (SKETCH_BITS * unequal * (1 - unequal)) ** 0.5)
+
+
 def _signature_rows(settings: NearSettings):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flush(ids, contents, shingles):
-            keys = band_keys(signatures(shingles, settings.bands * settings.rows), settings)
+            signature = signatures(shingles, settings.bands * settings.rows)
+            lists = [pa.array(list(x), pa.list_(pa.int64())) for x in (band_keys(signature, settings), sketches(signature))]
             return pa.record_batch(
-                [pa.array(ids, pa.int64()), pa.array(contents, pa.binary()), pa.array(list(keys), pa.list_(pa.int64()))],
-                names=["doc_id", "content", "bands"],
+                [pa.array(ids, pa.int64()), pa.array(contents, pa.binary()), *lists],
+                names=["doc_id", "content", "bands", "sketch"],
             )
 
         for batch in batches:
@@ -161,35 +180,38 @@ def other_leads(in_band: DataFrame, open_documents: DataFrame, compared: DataFra
     Similar texts share nine of 28 bands on average, texts with a mere passage in common rarely two.
     """
     mine = in_band.join(open_documents.hint("merge"), "doc_id", "left_semi")
-    pairs = mine.select("doc_id", F.explode(F.array("low", "high", "any.doc_id")).alias("lead"))
-    return sharing_bands(pairs, compared, marks)
-
-
-def sharing_bands(pairs: DataFrame, compared: DataFrame, marks: DataFrame) -> DataFrame:
-    """Distinct ``doc_id, lead`` pairs that share two or more bands and are not yet compared."""
-    pairs = pairs.where("doc_id <> lead").distinct().join(compared.hint("merge"), ["doc_id", "lead"], "left_anti")
+    pairs = (
+        mine.select("doc_id", F.explode(F.array("low", "high", "any.doc_id")).alias("lead"))
+        .where("doc_id <> lead").distinct()
+        .join(compared.hint("merge"), ["doc_id", "lead"], "left_anti")
+    )
     bands = marks.select("doc_id", "bands")
     of_lead = marks.select(F.col("doc_id").alias("lead"), F.col("bands").alias("lead_bands"))
     both = pairs.join(bands.hint("merge"), "doc_id").join(of_lead.hint("merge"), "lead")
     return both.where(F.size(F.array_intersect("bands", "lead_bands")) > 1).select("doc_id", "lead").distinct()
 
 
-def bridges(in_band: DataFrame, classes: DataFrame) -> DataFrame:
-    """``doc_id, lead`` pairs of different classes that meet in a band.
+def bridges(in_band: DataFrame, classes: DataFrame, compared: DataFrame, settings: NearSettings) -> DataFrame:
+    """``doc_id, lead`` pairs of different classes that meet in a band and have similar sketches.
 
     Each band puts up a member of each of two classes, drawn anew per band by a hash, and all its
     members of other classes are paired with them. Similar texts meet in nine bands on average,
     so a link that joins two classes gets about as many draws.
     """
-    named = in_band.select("doc_id", "band").join(
+    named = in_band.select("doc_id", "sketch", "band").join(
         classes.select(F.col("a").alias("doc_id"), F.col("b").alias("first_id")).hint("merge"), "doc_id", "left"
-    ).select("doc_id", "band", F.coalesce("first_id", "doc_id").alias("class_id"))
-    drawn = F.struct(F.xxhash64("class_id", "band").alias("o"), "class_id", F.xxhash64("doc_id", "band").alias("p"), "doc_id")
+    ).withColumn("class_id", F.coalesce("first_id", "doc_id"))
+    order = F.xxhash64("class_id", "band").alias("class_order"), F.xxhash64("doc_id", "band").alias("order")
+    drawn = F.struct(order[0], "class_id", order[1], "doc_id", "sketch")
     ends = named.groupBy("band").agg(F.min(drawn).alias("one"), F.max(drawn).alias("other"))
     meeting = named.join(ends.where("one.class_id <> other.class_id").hint("merge"), "band")
-    return meeting.select("doc_id", "class_id", F.explode(F.array("one", "other")).alias("end")).where(
-        "class_id <> end.class_id"
-    ).select("doc_id", F.col("end.doc_id").alias("lead"))
+    unequal = sum(F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("lead.sketch")[i])) for i in range(SKETCH_BITS // 64))
+    return (
+        meeting.select("doc_id", "class_id", "sketch", F.explode(F.array("one", "other")).alias("lead"))
+        .where((F.col("class_id") != F.col("lead.class_id")) & (unequal <= most_unequal_bits(settings.similarity)))
+        .select("doc_id", F.col("lead.doc_id").alias("lead")).distinct()
+        .join(compared.hint("merge"), ["doc_id", "lead"], "left_anti")
+    )
 
 
 def near_duplicate_classes(documents: DataFrame, settings: NearSettings = NearSettings()) -> DataFrame:
@@ -206,14 +228,14 @@ def near_duplicate_classes(documents: DataFrame, settings: NearSettings = NearSe
     """
     stages = Stages(documents.sparkSession, "near")
     narrow = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-    marks = stages.write(narrow.mapInArrow(_signature_rows(settings), "doc_id long, content binary, bands array<long>"))
+    marks = stages.write(narrow.mapInArrow(_signature_rows(settings), "doc_id long, content binary, bands array<long>, sketch array<long>"))
     first = marks.groupBy("content").agg(F.min("doc_id").alias("b"))
     links = [stages.write(
         marks.select("doc_id", "content").join(first.hint("merge"), "content")
         .where("doc_id <> b").select(F.col("doc_id").alias("a"), "b")
     )]
     distinct_texts = marks.join(first.select(F.col("b").alias("doc_id")).hint("merge"), "doc_id", "left_semi")
-    members = stages.write(distinct_texts.select("doc_id", F.explode("bands").alias("band")))
+    members = stages.write(distinct_texts.select("doc_id", "sketch", F.explode("bands").alias("band")))
     ends = (
         members.groupBy("band")
         .agg(
@@ -231,7 +253,7 @@ def near_duplicate_classes(documents: DataFrame, settings: NearSettings = NearSe
     others = stages.write(other_leads(in_band, still_open, likely, marks))
     links.append(stages.write(verified_links(narrow, others, settings)))
     classes = connected_components(reduce(DataFrame.unionByName, links), stages)
-    meeting = stages.write(sharing_bands(bridges(in_band, classes), likely.unionByName(others), marks))
+    meeting = stages.write(bridges(in_band, classes, likely.unionByName(others), settings))
     classes = connected_components(classes.unionByName(verified_links(narrow, meeting, settings)), stages)
     return (
         documents.select("doc_id")
