@@ -65,12 +65,13 @@ HISTORY_COLUMNS = ("effective_start_date", "effective_end_date", "is_current")
 
 
 def extend_type2(
-    history: DataFrame, batch: DataFrame, keys: Sequence[str], tracked: Sequence[str]
+    history: DataFrame, batch: DataFrame, keys: Sequence[str], tracked: Sequence[str], delivered: str
 ) -> DataFrame:
     """Apply a later load to a type 2 history: close changed current rows, add new versions.
 
-    ``batch`` holds the history's value columns plus ``_ingestion_timestamp`` and
-    ``_source_file``, loaded after every version in ``history``. Each key's current row is
+    ``batch`` holds the history's value columns plus ``_ingestion_timestamp``,
+    ``_source_file`` and, in the column named by ``delivered``, a struct of the columns as
+    delivered, which orders rows of one file. Its rows were loaded after every version in ``history``. Each key's current row is
     put first (as the seed of its key) and the batch rows follow in load order; a batch row
     opens a version only when its tracked values differ from the previous one, and the
     current row's end moves to the start of the first new version. Closed rows pass
@@ -82,7 +83,9 @@ def extend_type2(
         F.col("effective_start_date").alias(LOAD_TIME),
         F.lit(None).cast("string").alias(SOURCE_FILE),
     )
-    rows = batch.select(*values, LOAD_TIME, SOURCE_FILE)
-    replayed = type2_history(seeds.unionByName(rows), keys, tracked, [*values, LOAD_TIME, SOURCE_FILE])
+    rows = batch.select(*values, LOAD_TIME, SOURCE_FILE, delivered)
+    replayed = type2_history(
+        seeds.unionByName(rows, allowMissingColumns=True), keys, tracked, [LOAD_TIME, SOURCE_FILE, delivered]
+    )
     closed = history.where(~F.col("is_current"))
     return closed.unionByName(replayed.select(*history.columns))

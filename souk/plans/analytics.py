@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from souk.functions.values import calendar_days
-from souk.plans.marts import delivered_orders, sales_by_product
+from souk.plans.marts import delivered_orders
 
 
 def approx_daily_unique_buyers(orders: DataFrame, customers: DataFrame, rsd: float = 0.02) -> DataFrame:
@@ -51,77 +51,75 @@ def approx_delivery_days_quantiles(
     )
 
 
-def daily_category_revenue(
-    orders: DataFrame, items: DataFrame, products: DataFrame, customers: DataFrame
-) -> DataFrame:
-    """Delivered revenue per sale date and product category (customer state summed out)."""
-    partial = sales_by_product(orders, items, customers)
+def daily_category_revenue(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Delivered revenue per sale date and product category; items are summed per product first."""
+    sold = delivered_orders(orders).select("order_id", F.to_date("order_purchase_timestamp").alias("sale_date"))
+    per_product = (
+        items.select("order_id", "product_id", "price")
+        .join(sold.where("sale_date IS NOT NULL"), "order_id")
+        .groupBy("product_id", "sale_date")
+        .agg(F.sum("price").alias("revenue"))
+    )
     return (
-        partial.join(products.select("product_id", "product_category_name"), "product_id", "left")
+        per_product.join(products.select("product_id", "product_category_name"), "product_id", "left")
         .groupBy("product_category_name", "sale_date")
         .agg(F.sum("revenue").alias("revenue"))
     )
 
 
-def forecast_daily_revenue(
-    daily: DataFrame, history_weeks: int = 8, horizon_days: int = 28
-) -> DataFrame:
-    """Forecast daily revenue per category for ``horizon_days`` after the last sale date.
+def forecast_daily_revenue(daily: DataFrame, half_life_weeks: float = 8.0, horizon_days: int = 28) -> DataFrame:
+    """Forecast daily revenue of every category for ``horizon_days`` after the last sale date.
 
-    Model: over the last ``history_weeks`` full weeks before the data ends, fit a least
-    squares line to weekly revenue (weeks without sales count as 0), and spread each
-    forecast week over weekdays by that category's weekday shares in the window. All terms
-    are sums over the category's rows, so the fit is one aggregate per category with no
-    calendar scaffold and no zero-filling join; then each category expands to its horizon.
+    A line is fitted to the weekly revenue of all history, where a week counts half as much as
+    one ``half_life_weeks`` later and weeks without sales count as 0. Each forecast day takes
+    the line's value for the week around it times its weekday's share of the revenue.
     """
-    window_days = 7 * history_weeks
-    # The last sale date is one scalar, read once; the per-category work stays distributed.
-    last_day = daily.agg(F.max("sale_date")).first()[0]
-    if last_day is None:
-        last_day = "1970-01-01"
-    # x = week index 0..W-1 of a sale date inside the window ending at the last sale date.
-    scoped = (
-        daily.withColumn("end", F.lit(last_day).cast("date"))
-        .withColumn("age", F.datediff("end", "sale_date"))
-        .where((F.col("age") >= 0) & (F.col("age") < window_days))
-        .withColumn("x", (F.lit(history_weeks - 1) - F.floor(F.col("age") / 7)).cast("double"))
-        .withColumn("wd", F.weekday("sale_date"))
-        .withColumn("rev", F.coalesce("revenue", F.lit(0.0)))
-    )
-    n = float(history_weeks)
-    sx = sum(range(history_weeks))
-    sxx = sum(i * i for i in range(history_weeks))
-    fit = scoped.groupBy("product_category_name", "end").agg(
-        F.sum("rev").alias("sy"),
-        F.sum(F.col("x") * F.col("rev")).alias("sxy"),
-        *[F.sum(F.when(F.col("wd") == d, F.col("rev")).otherwise(0.0)).alias(f"wd{d}") for d in range(7)],
+    dated = daily.where("sale_date IS NOT NULL")
+    # A range of dates known to the plan: a scalar subquery over the rows that are read anyway.
+    span = dated.agg(F.struct(F.min("sale_date").alias("first"), F.max("sale_date").alias("last")).alias("span")).scalar()
+    weeks_ago = F.floor(F.datediff("span.last", "sale_date") / 7)
+    weight = F.pow(F.lit(2.0), -F.col("ago") / half_life_weeks)
+    revenue = F.col("weight") * F.coalesce("revenue", F.lit(0.0))
+    fit = (
+        dated.withColumn("span", span)
+        .withColumn("ago", weeks_ago)
+        .withColumn("weight", weight)
+        .groupBy("product_category_name", "span")
+        .agg(
+            F.sum(revenue).alias("wy"),
+            F.sum(-F.col("ago") * revenue).alias("wxy"),
+            F.array(*[F.sum(F.when(F.weekday("sale_date") == d, revenue).otherwise(0.0)) for d in range(7)]).alias("by_weekday"),
+        )
     )
-    denom = n * sxx - sx * sx
-    slope = (F.lit(n) * F.col("sxy") - F.lit(float(sx)) * F.col("sy")) / F.lit(float(denom))
-    intercept = (F.col("sy") - slope * F.lit(float(sx))) / F.lit(n)
-    model = fit.select(
-        "product_category_name",
-        "end",
-        "sy",
-        slope.alias("slope"),
-        intercept.alias("intercept"),
-        F.array(*[F.col(f"wd{d}") for d in range(7)]).alias("wd_rev"),
+    weeks = F.sequence(F.lit(0), F.floor(F.datediff("span.last", "span.first") / 7).cast("int"))
+
+    def moment(power: int):
+        """Weighted sum of the week numbers (0 for the last week, then -1, -2, ...) to a power."""
+        return F.aggregate(
+            weeks, F.lit(0.0), lambda total, ago: total + F.pow(F.lit(2.0), -ago / half_life_weeks) * F.pow(-ago, F.lit(power))
+        )
+
+    w, wx, wxx = F.col("w"), F.col("wx"), F.col("wxx")
+    spread = w * wxx - wx * wx
+    model = (
+        fit.withColumns({"w": moment(0), "wx": moment(1), "wxx": moment(2)})
+        .withColumn("slope", F.when(spread > 0, (w * F.col("wxy") - wx * F.col("wy")) / spread).otherwise(0.0))
+        .withColumn("level", (F.col("wy") - F.col("slope") * wx) / w)
     )
-    horizon = model.select(
-        "*", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))).alias("horizon_day")
-    ).withColumn("forecast_date", F.date_add("end", F.col("horizon_day")))
-    x_future = F.lit(float(history_weeks - 1)) + F.col("horizon_day") / F.lit(7.0)
-    weekly = F.greatest(F.col("intercept") + F.col("slope") * x_future, F.lit(0.0))
-    share = F.when(
-        F.col("sy") > 0, F.element_at("wd_rev", F.weekday("forecast_date") + 1) / F.col("sy")
-    ).otherwise(F.lit(1.0 / 7.0))
-    return horizon.select(
-        "product_category_name",
-        "forecast_date",
-        F.col("horizon_day").cast("int").alias("horizon_day"),
-        (weekly * share).alias("forecast_revenue"),
-        F.col("slope").alias("weekly_trend"),
-        (F.col("sy") / F.lit(float(window_days))).alias("recent_daily_mean"),
+    # The last week's revenue stands for its middle day, three days before the last one.
+    weekly = F.greatest(F.col("level") + F.col("slope") * (F.col("horizon_day") + 3) / 7, F.lit(0.0))
+    share = F.when(F.col("wy") > 0, F.get("by_weekday", F.weekday("forecast_date")) / F.col("wy")).otherwise(1.0 / 7)
+    return (
+        model.withColumn("horizon_day", F.explode(F.sequence(F.lit(1), F.lit(horizon_days))))
+        .withColumn("forecast_date", F.date_add("span.last", F.col("horizon_day")))
+        .select(
+            "product_category_name",
+            "forecast_date",
+            "horizon_day",
+            (weekly * share).alias("forecast_revenue"),
+            F.col("slope").alias("weekly_trend"),
+            (F.col("wy") / w / 7).alias("recent_daily_mean"),
+        )
     )
 
 

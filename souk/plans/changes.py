@@ -90,22 +90,19 @@ def scd2_products(raw_products: DataFrame) -> DataFrame:
     )
 
 
-def _typed_products(raw_products: DataFrame) -> DataFrame:
-    return raw_products.select(
-        "product_id",
-        F.coalesce("product_category_name", F.lit("Unknown")).alias("product_category_name"),
-        *[decimal_or_null(m).alias(m) for m in PRODUCT_MEASURES],
-        "_ingestion_timestamp",
-        "_source_file",
-    )
-
-
 def extend_history(history: DataFrame, later_raw: DataFrame, dataset: str) -> DataFrame:
     """Apply a later raw load of customers, sellers or products to their type 2 history."""
+    batch = later_raw.withColumn("_delivered", F.struct(*_source(later_raw)))
     if dataset == "customers":
-        key, tracked, batch = "customer_id", CUSTOMER_TRACKED, later_raw
+        key, tracked = "customer_id", CUSTOMER_TRACKED
     elif dataset == "sellers":
-        key, tracked, batch = "seller_id", SELLER_TRACKED, later_raw
+        key, tracked = "seller_id", SELLER_TRACKED
     else:
-        key, tracked, batch = "product_id", ["product_category_name", *PRODUCT_MEASURES], _typed_products(later_raw)
-    return extend_type2(history, batch.where(F.col(key).isNotNull()), [key], tracked)
+        key, tracked = "product_id", ["product_category_name", *PRODUCT_MEASURES]
+        batch = batch.withColumns(
+            {
+                "product_category_name": F.coalesce("product_category_name", F.lit("Unknown")),
+                **{m: decimal_or_null(m) for m in PRODUCT_MEASURES},
+            }
+        )
+    return extend_type2(history, batch.where(F.col(key).isNotNull()), [key], tracked, "_delivered")

@@ -112,7 +112,7 @@ def upsert_by_load_period(
     for p in periods:
         batch = after.where(F.col("_load_period") == F.lit(p)).drop("_load_period")
         merged = merge_latest(store.read("silver", dataset), batch, dataset, now_utc())
-        store.overwrite(merged, "silver", dataset, stage=True)
+        store.overwrite(merged, "silver", dataset)
     return store.read("silver", dataset)
 
 
@@ -165,7 +165,6 @@ def refresh_sales_mart(
     and written with dynamic partition overwrite; a touched date left without sales has
     its partition overwritten with no rows. Returns the final mart read back.
     """
-    spark = store.spark
     names = ["orders", "order_items", "products", "customers"]
     early = {d: raw[d].where(F.col("_ingestion_timestamp") < F.lit(cutoff)) for d in names}
     arrived = {d: raw[d].where(F.col("_ingestion_timestamp") >= F.lit(cutoff)) for d in names}
@@ -177,7 +176,7 @@ def refresh_sales_mart(
     run = now_utc()
     new = {d: clean_dataset(raw[d], d, run) for d in names}
     refresh_touched_dates(store, table, old, new, arrived, run)
-    return spark.read.parquet(store.path("gold", table))
+    return store.read("gold", table)
 
 
 def refresh_touched_dates(
@@ -207,7 +206,7 @@ def refresh_touched_dates(
     fresh = marts.mart_sales_performance(
         orders_touched, new["order_items"], new["products"], new["customers"], run
     )
-    path = store.path("gold", table)
+    path = store.current_path("gold", table) or store.path("gold", table)
     # Refreshed rows are aggregates of the touched dates only; keep them for the two uses.
     fresh = fresh.persist()
     fresh.repartition("sale_date").write.mode("overwrite").option(

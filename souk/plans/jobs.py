@@ -207,7 +207,7 @@ def _scd2(spark: SparkSession, folder: str, dataset: str, build) -> DataFrame:
     store.overwrite(build(raw.where(F.col("_ingestion_timestamp") < HISTORY_CUTOFF)), "silver", name)
     later = raw.where(F.col("_ingestion_timestamp") >= HISTORY_CUTOFF)
     extended = changes.extend_history(store.read("silver", name), later, dataset)
-    store.overwrite(extended, "silver", name, stage=True)
+    store.overwrite(extended, "silver", name)
     return store.read("silver", name)
 
 
@@ -282,8 +282,8 @@ def approx_delivery_days_quantiles(spark: SparkSession, folder: str) -> DataFram
 
 
 def forecast_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    s = silver_tables(spark, folder, ["orders", "order_items", "products", "customers"])
-    daily = analytics.daily_category_revenue(s["orders"], s["order_items"], s["products"], s["customers"])
+    s = silver_tables(spark, folder, ["orders", "order_items", "products"])
+    daily = analytics.daily_category_revenue(s["orders"], s["order_items"], s["products"])
     return analytics.forecast_daily_revenue(daily)
 
 

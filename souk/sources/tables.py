@@ -8,6 +8,7 @@ Spark fills while writing, so no second pass over the data is needed to count it
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -43,12 +44,20 @@ def new_scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 class TableStore:
-    """Parquet tables of one environment under ``root``."""
+    """Parquet tables of one environment under ``root``.
 
-    def __init__(self, spark: SparkSession, root: str, env: str = "dev"):
+    Each overwrite goes to a new version folder of the table. Readers take the newest version
+    that Spark has marked complete, so a write that fails midway leaves the old rows in place,
+    and the new rows may be computed from the table they replace. With ``named`` every
+    overwritten table can also be read by name, as ``<env>_<layer>.<table>``.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, env: str = "dev", named: bool = False):
         self.spark = spark
         self.root = root.rstrip("/")
         self.env = env
+        self.named = named
+        self._own_versions: dict[str, list[str]] = {}
 
     def path(self, layer: str, name: str) -> str:
         return f"{self.root}/{self.env}/{layer}/{name}"
@@ -57,14 +66,26 @@ class TableStore:
         """Folder for load state (stream checkpoints) of one dataset in this environment."""
         return f"{self.root}/{self.env}/_state/{purpose}/{name}"
 
+    def current_path(self, layer: str, name: str) -> str | None:
+        """Folder that holds the table's rows; None if no write of it was ever completed.
+
+        Tables that are only appended to lie in the table's own folder.
+        """
+        table = self.path(layer, name)
+        versions = _versions(self.spark, table)
+        for version in reversed(versions):
+            if path_exists(self.spark, f"{table}/{version}/_SUCCESS"):
+                return f"{table}/{version}"
+        return table if not versions and path_exists(self.spark, table) else None
+
     def exists(self, layer: str, name: str) -> bool:
-        return path_exists(self.spark, self.path(layer, name))
+        return self.current_path(layer, name) is not None
 
     def read(self, layer: str, name: str, merge_schema: bool = False) -> DataFrame:
         reader = self.spark.read
         if merge_schema:
             reader = reader.option("mergeSchema", "true")
-        return reader.parquet(self.path(layer, name))
+        return reader.parquet(self.current_path(layer, name) or self.path(layer, name))
 
     def overwrite(
         self,
@@ -73,44 +94,61 @@ class TableStore:
         name: str,
         merge_schema: bool = False,
         partition_by: list[str] | None = None,
-        stage: bool = False,
     ) -> int:
         """Replace a table in full and return the number of rows written.
 
         With ``merge_schema`` the existing table's columns survive: a column missing from
         ``df`` is written as a NULL of its old type, in its old position, and new columns
-        follow. With ``stage`` the rows are first written to a scratch folder, so ``df``
-        may read the table it replaces.
+        follow. The version just replaced stays for those who still read it; older ones are
+        removed if this store wrote them.
         """
         if merge_schema and self.exists(layer, name):
             df = align_to(df, self.read(layer, name))
-        staged = None
-        if stage:
-            staged = new_scratch_folder(self.spark, f"stage-{name}")
-            df.write.mode("overwrite").parquet(staged)
-            df = self.spark.read.parquet(staged)
+        table = self.path(layer, name)
+        latest = _versions(self.spark, table)[-1:]
+        target = f"{table}/v{int(latest[0][1:]) + 1 if latest else 1:08d}"
         obs = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
-        writer = (
-            df.observe(obs, F.count(F.lit(1)).alias("rows"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "static")
-        )
+        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(layer, name))
-        rows = int(obs.get.get("rows", 0))
-        if staged is not None:
-            remove_own_folder(self.spark, staged)
-        return rows
+        writer.parquet(target)
+        own = self._own_versions.setdefault(table, [])
+        own.append(target)
+        if self.named:
+            self.publish(layer, name)
+        while len(own) > 2:
+            remove_own_folder(self.spark, own.pop(0))
+        return int(obs.get.get("rows", 0))
+
+    def table_name(self, layer: str, name: str) -> str:
+        return f"`{self.env}_{layer}`.`{name}`"
+
+    def publish(self, layer: str, name: str) -> None:
+        """Let the table's name stand for its present version."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.env}_{layer}`")
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self.table_name(layer, name)} AS "
+            f"SELECT * FROM parquet.`{self.current_path(layer, name)}`"
+        )
 
     def append(self, df: DataFrame, layer: str, name: str) -> int:
         obs = Observation(f"rows_{name}_{uuid.uuid4().hex[:8]}")
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(
-            self.path(layer, name)
+            self.current_path(layer, name) or self.path(layer, name)
         )
         return int(obs.get.get("rows", 0))
 
 
+def _versions(spark: SparkSession, table: str) -> list[str]:
+    """Names of a table's version folders, complete or not, oldest first."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return []
+    names = (status.getPath().getName() for status in files.listStatus(folder))
+    return sorted(n for n in names if re.fullmatch(r"v\d{8}", n))
+
+
 def align_to(df: DataFrame, existing: DataFrame) -> DataFrame:
     """``df`` with the existing table's columns first (typed NULL where missing), then its own."""
     have = set(df.columns)

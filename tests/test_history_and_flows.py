@@ -79,6 +79,59 @@ def test_forecast_recovers_weekly_pattern(spark):
         d = start + timedelta(days=i)
         rows.append(("cat", d, 100.0 if d.weekday() < 5 else 20.0))
     daily = spark.createDataFrame(rows, "product_category_name string, sale_date date, revenue double")
-    fc = {r.forecast_date: r.forecast_revenue for r in forecast_daily_revenue(daily, history_weeks=8, horizon_days=14).collect()}
+    fc = {r.forecast_date: r.forecast_revenue for r in forecast_daily_revenue(daily, horizon_days=14).collect()}
     for d, v in fc.items():
         assert abs(v - (100.0 if d.weekday() < 5 else 20.0)) < 1e-6
+
+
+def test_forecast_continues_a_trend_and_covers_categories_without_recent_sales(spark):
+    from datetime import date, timedelta
+
+    from souk.plans.analytics import forecast_daily_revenue
+
+    start = date(2022, 1, 3)
+    rows = [("rising", start + timedelta(days=i), 1000.0 + i) for i in range(52 * 7)] + [("past", start, 70.0)]
+    daily = spark.createDataFrame(rows, "product_category_name string, sale_date date, revenue double")
+    got = forecast_daily_revenue(daily, horizon_days=14).collect()
+    assert {r.product_category_name for r in got} == {"rising", "past"} and len(got) == 28
+    for r in got:
+        if r.product_category_name == "rising":
+            # Weekday shares carry up to three days of the trend.
+            assert abs(r.forecast_revenue - (1000 + 52 * 7 - 1 + r.horizon_day)) < 4
+        else:
+            assert 0 <= r.forecast_revenue < 1
+
+
+def test_failed_overwrite_keeps_the_old_rows(spark, scratch):
+    import pytest
+
+    store = TableStore(spark, scratch, "dev", named=True)
+    assert not store.exists("silver", "numbers")
+    store.overwrite(spark.range(100), "silver", "numbers")
+    failing = spark.range(50).select(F.when(F.col("id") == 49, F.raise_error(F.lit("broken"))).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="broken"):
+        store.overwrite(failing, "silver", "numbers")
+    assert store.read("silver", "numbers").count() == 100
+    for _ in range(3):  # computed from the table it replaces
+        store.overwrite(store.read("silver", "numbers").where("id % 2 = 0").selectExpr("id div 2 AS id"), "silver", "numbers")
+    assert store.read("silver", "numbers").count() == 13
+    assert spark.table("dev_silver.numbers").count() == 13
+
+
+def test_product_history_orders_rows_of_one_file_as_the_cleaner_does(spark):
+    from souk.plans import changes
+
+    columns = ["product_id", "product_category_name", "product_photos_qty", *changes.PRODUCT_MEASURES]
+    schema = ", ".join(f"{c} string" for c in columns) + ", _ingestion_timestamp timestamp, _source_file string"
+    early, late = datetime(2022, 1, 1), datetime(2022, 8, 1)
+    first = spark.createDataFrame([("p", "toys", "1", "3", "1", "1", "1", early, "a")], schema)
+    # As text "2" photos come after "1", and "9" grams after "10".
+    later = spark.createDataFrame(
+        [("p", "toys", "1", "9", "1", "1", "1", late, "b"), ("p", "toys", "2", "5", "1", "1", "1", late, "b"),
+         ("q", "toys", "1", "9", "1", "1", "1", late, "b"), ("q", "toys", "1", "10", "1", "1", "1", late, "b")],
+        schema,
+    )
+    history = changes.extend_history(changes.scd2_products(first), later, "products")
+    current = {r.product_id: r.product_weight_g for r in history.where("is_current").collect()}
+    cleaned = {r.product_id: r.product_weight_g for r in clean_dataset(first.unionByName(later), "products").collect()}
+    assert current == cleaned == {"p": 5.0, "q": 9.0}
