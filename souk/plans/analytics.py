@@ -1,4 +1,4 @@
-"""Approximate statistics, revenue forecast and product-seller sell-through.
+"""Approximate statistics, revenue forecast, stock levels and turnover.
 
 Approximations use Spark's sketches: HyperLogLog++ (``approx_count_distinct``) for distinct
 buyers and the Greenwald-Khanna summary (``percentile_approx``) for delivery-day quantiles.
@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from souk.functions.values import calendar_days
+from souk.functions.values import calendar_days, decimal_or_null
+from souk.operators.dedup import keep_latest
 from souk.plans.marts import delivered_orders
 
 
@@ -123,45 +124,63 @@ def forecast_daily_revenue(daily: DataFrame, half_life_weeks: float = 8.0, horiz
     )
 
 
-def inventory_analytics(items: DataFrame, products: DataFrame) -> DataFrame:
-    """Sell-through per product and seller: units, revenue, active period and velocity.
+def stock_levels(snapshots: DataFrame) -> DataFrame:
+    """Latest and mean units on hand per product and seller, from raw stock counts.
 
-    The tables carry no stock counts, so turnover is measured from the demand side: units
-    sold per active week and days since the last sale (relative to the last shipping date
-    in the data) show fast and stale product-seller pairs. Items are aggregated per pair
-    first (map-side partial aggregation folds the busy seller and product), then joined to
-    product attributes.
+    A recount replaces the earlier count of its date. Counts that are no number or negative,
+    and counts without a date, are left out of the figures but not of ``unreadable_counts``.
     """
-    sales = items.where(F.col("product_id").isNotNull() & F.col("seller_id").isNotNull()).select(
-        "product_id", "seller_id", "price", F.to_date("shipping_limit_date").alias("d")
+    counts = keep_latest(snapshots, ["product_id", "seller_id", "as_of_date"])
+    units = decimal_or_null("on_hand")
+    read = counts.select(
+        "product_id", "seller_id", F.col("as_of_date").try_cast("date").alias("as_of"), F.when(units >= 0, units).alias("units")
     )
-    data_end = sales.agg(F.max("d")).first()[0]
-    pairs = sales.groupBy("product_id", "seller_id").agg(
-        F.count(F.lit(1)).alias("units_sold"),
-        F.sum("price").alias("revenue"),
-        F.min("d").alias("first_sale_date"),
-        F.max("d").alias("last_sale_date"),
-        F.count_distinct("d").alias("active_days"),
+    usable = F.col("as_of").isNotNull() & F.col("units").isNotNull()
+    return read.groupBy("product_id", "seller_id").agg(
+        F.max(F.when(usable, F.struct("as_of", "units"))).alias("latest"),
+        F.avg(F.when(usable, F.col("units"))).alias("mean_on_hand"),
+        F.count_if(~usable).alias("unreadable_counts"),
     )
-    span = F.datediff("last_sale_date", "first_sale_date") + 1
-    return (
-        pairs.withColumn("data_end", F.lit(data_end).cast("date"))
-        .join(
-            products.select("product_id", "product_category_name", "product_weight_g"),
-            "product_id",
-            "left",
+
+
+def inventory_analytics(items: DataFrame, products: DataFrame, snapshots: DataFrame) -> DataFrame:
+    """Stock, sales and turnover of every product and seller that sells or is counted.
+
+    Items without a product or seller are kept under NULL. Ages are relative to the last
+    shipping date of all sales; ``yearly_turnover`` is the units sold a year over the mean
+    stock, ``weeks_of_stock`` the latest stock over the units sold a week.
+    """
+    sold = (
+        items.select("product_id", "seller_id", "price", F.to_date("shipping_limit_date").alias("d"))
+        .groupBy("product_id", "seller_id")
+        .agg(
+            F.count(F.lit(1)).alias("units_sold"),
+            F.sum("price").alias("revenue"),
+            F.min("d").alias("first_sale_date"),
+            F.max("d").alias("last_sale_date"),
         )
+    )
+    data_end = sold.agg(F.max("last_sale_date").alias("end")).scalar()
+    weekly = F.col("units_sold") * 7.0 / (F.datediff("last_sale_date", "first_sale_date") + 1)
+    return (
+        sold.withColumns({"units_per_week": weekly, "days_since_last_sale": F.datediff(data_end, "last_sale_date")})
+        .join(stock_levels(snapshots), ["product_id", "seller_id"], "full")
+        .join(products.select("product_id", "product_category_name"), "product_id", "left")
         .select(
             "product_id",
             "seller_id",
             "product_category_name",
-            F.col("units_sold").cast("bigint").alias("units_sold"),
+            F.coalesce("units_sold", F.lit(0)).alias("units_sold"),
             "revenue",
             "first_sale_date",
             "last_sale_date",
-            F.col("active_days").cast("bigint").alias("active_days"),
-            (F.col("units_sold") * 7.0 / span).alias("units_per_week"),
-            F.datediff("data_end", "last_sale_date").alias("days_since_last_sale"),
-            (F.col("units_sold") * F.col("product_weight_g") / 1000.0).alias("shipped_weight_kg"),
+            "units_per_week",
+            "days_since_last_sale",
+            F.col("latest.as_of").alias("counted_on"),
+            F.col("latest.units").alias("on_hand"),
+            "mean_on_hand",
+            F.coalesce("unreadable_counts", F.lit(0)).alias("unreadable_counts"),
+            F.try_divide(F.col("units_per_week") * 52, "mean_on_hand").alias("yearly_turnover"),
+            F.try_divide("latest.units", "units_per_week").alias("weeks_of_stock"),
         )
     )

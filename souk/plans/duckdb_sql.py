@@ -627,3 +627,36 @@ GROUP BY 1, 2
 """,
     ["order_items", "orders"],
 )
+
+CUSTOMER_COHORT_RETENTION_SQL = with_silver(
+    """
+, bought AS (
+  SELECT c.customer_unique_id AS person, date_trunc('month', o.order_purchase_timestamp) AS month,
+         (SELECT sum(price) FROM s_order_items i WHERE i.order_id = o.order_id) AS price
+  FROM s_orders o JOIN s_customers c ON c.customer_id = o.customer_id
+  WHERE o.order_status = 'delivered' AND o.order_purchase_timestamp IS NOT NULL AND c.customer_unique_id IS NOT NULL),
+first_month AS (SELECT person, min(month) AS cohort FROM bought GROUP BY person),
+sizes AS (SELECT cohort, count(*) AS persons FROM first_month GROUP BY cohort)
+SELECT CAST(cohort AS DATE) AS cohort_month, CAST(date_diff('month', cohort, month) AS INTEGER) AS months_since,
+       any_value(persons) AS cohort_size, count(DISTINCT person) AS active_persons, count(*) AS orders,
+       sum(price) AS revenue, count(DISTINCT person) / any_value(persons) AS retention
+FROM bought JOIN first_month USING (person) JOIN sizes USING (cohort) GROUP BY 1, 2
+""",
+    ["orders", "customers", "order_items"],
+)
+
+MONITOR_LOAD_VOLUMES_SQL = f"""
+WITH loads AS ({" UNION ALL ".join(f"SELECT 'raw_{d}' AS table_name, CAST(_ingestion_timestamp AS DATE) AS d, _source_file AS f FROM raw_{d}" for d in RAW_COLUMNS)}),
+calendar AS (
+  SELECT table_name, CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS load_date
+  FROM loads GROUP BY table_name),
+days AS (
+  SELECT c.table_name, load_date, count(f) AS rows_loaded, count(DISTINCT f) AS files_loaded
+  FROM calendar c LEFT JOIN loads l ON l.table_name = c.table_name AND l.d = c.load_date GROUP BY 1, 2),
+usual AS (
+  SELECT *, quantile_cont(CAST(rows_loaded AS DOUBLE), 0.5) OVER (
+    PARTITION BY table_name ORDER BY load_date ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING) AS typical_rows FROM days)
+SELECT *, CASE WHEN coalesce(typical_rows, 0) = 0 THEN 'normal' WHEN rows_loaded = 0 THEN 'missing'
+  WHEN rows_loaded < typical_rows / 2 THEN 'low' WHEN rows_loaded > typical_rows * 2 THEN 'high' ELSE 'normal' END AS status
+FROM usual
+"""

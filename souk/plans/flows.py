@@ -6,13 +6,14 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.plans import marts
 from souk.plans.cleaning import RULES, clean_dataset
-from souk.sources.raw import DATASETS
+from souk.sources.raw import DATASETS, raw_name
 from souk.sources.tables import TableStore
 
 
@@ -53,6 +54,24 @@ def rebuild_gold(store: TableStore, run_time: datetime | None = None) -> dict[st
     }
 
 
+def rebuild_environment(raw: Mapping[str, DataFrame], store: TableStore) -> DataFrame:
+    """Fill all layers of a store of named tables; each table's size as read by its name."""
+    names = [("bronze", raw_name(d)) for d in raw]
+    for d, df in raw.items():
+        store.overwrite(df, "bronze", raw_name(d))
+    names += [("silver", d) for d in rebuild_silver({d: store.read("bronze", raw_name(d)) for d in raw}, store)]
+    names += [("gold", m) for m in rebuild_gold(store)]
+
+    def size(layer: str, name: str) -> DataFrame:
+        table = store.spark.table(store.table_name(layer, name))
+        return table.agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(store.env).alias("env"), F.lit(layer).alias("layer"), F.lit(name).alias("table_name"),
+            "row_count", F.lit(len(table.columns)).alias("column_count"),
+        )
+
+    return reduce(DataFrame.unionByName, [size(*n) for n in names])
+
+
 def overwrite_with_schema_merge(store: TableStore, df: DataFrame, layer: str, name: str) -> DataFrame:
     """Overwrite a table keeping columns the new rows lack (as typed NULLs); read it back."""
     store.overwrite(df, layer, name, merge_schema=True)

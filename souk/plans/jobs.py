@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.functions.text import normal_city, normal_state, normal_zip_prefix, record_hash
-from souk.plans import analytics, changes, flows, marts, profiling, quality, warehouse
+from souk.plans import analytics, changes, flows, load_volumes, marts, profiling, quality, retention, warehouse
 from souk.plans.cleaning import clean_dataset
 from souk.sources.raw import DATASETS, raw_name, raw_table, raw_tables, silver_tables, source_columns
 from souk.sources.tables import TableStore, new_scratch_folder
@@ -289,7 +289,20 @@ def forecast_daily_revenue(spark: SparkSession, folder: str) -> DataFrame:
 
 def inventory_analytics(spark: SparkSession, folder: str) -> DataFrame:
     s = silver_tables(spark, folder, ["order_items", "products"])
-    return analytics.inventory_analytics(s["order_items"], s["products"])
+    return analytics.inventory_analytics(
+        s["order_items"], s["products"], raw_table(spark, folder, "inventory_snapshots")
+    )
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many first-time buyers of each month come back in later months."""
+    s = silver_tables(spark, folder, ["orders", "customers", "order_items"])
+    return retention.customer_cohort_retention(s["orders"], s["customers"], s["order_items"])
+
+
+def monitor_load_volumes(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a raw table got no files or unusually few or many rows."""
+    return load_volumes.monitor_load_volumes(raw_tables(spark, folder))
 
 
 # ---------------------------------------------------------------- layer rebuilds and merges

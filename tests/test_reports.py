@@ -12,7 +12,7 @@ SQL_BACKED = [
     "standardize_text_columns", "order_change_log", "order_status_transitions",
     "scd2_customers", "scd2_products", "scd2_sellers", "dim_date", "dim_customer", "dim_product",
     "dim_seller", "dim_geography", "fact_orders", "fact_order_items", "fact_payments", "fact_reviews",
-    "payment_reconciliation", "seller_shipping_compliance",
+    "payment_reconciliation", "seller_shipping_compliance", "customer_cohort_retention", "monitor_load_volumes",
 ]
 
 
@@ -157,3 +157,29 @@ def test_state_keeps_inner_blanks(spark):
     from souk.functions.text import normal_state
 
     assert spark.createDataFrame([(" s  p ",)], "s string").select(normal_state("s")).first()[0] == "S  P"
+
+
+def test_stock_levels_use_recounts_and_turnover_covers_uncounted_sellers(spark):
+    from datetime import date, datetime
+
+    from souk.plans.analytics import inventory_analytics
+
+    early, late = datetime(2023, 2, 1), datetime(2023, 3, 1)
+    # Made-up counts: a recount of January, an unreadable February, a pair that never sold.
+    counts = spark.createDataFrame(
+        [("p", "s", "2023-01-31", "9", early, "a"), ("p", "s", "2023-01-31", " 7", late, "b"), ("p", "s", "2023-02-28", "?", late, "b"),
+         ("p", "t", "2023-01-31", "0", early, "a"), (None, "s", None, "-2", early, "a")],
+        "product_id string, seller_id string, as_of_date string, on_hand string, _ingestion_timestamp timestamp, _source_file string",
+    )
+    items = spark.createDataFrame(
+        [("p", "s", 10.0, datetime(2023, 1, 1)), ("p", "s", 10.0, datetime(2023, 1, 7)), (None, "s", 5.0, datetime(2023, 1, 10))],
+        "product_id string, seller_id string, price double, shipping_limit_date timestamp",
+    )
+    products = spark.createDataFrame([("p", "toys")], "product_id string, product_category_name string")
+    got = inventory_analytics(items, products, counts).collect()
+    assert len(got) == 4 and sum(r.units_sold for r in got) == 3
+    sold = next(r for r in got if r.product_id == "p" and r.seller_id == "s")
+    assert (sold.on_hand, sold.counted_on, sold.mean_on_hand, sold.unreadable_counts) == (7.0, date(2023, 1, 31), 7.0, 1)
+    assert (sold.units_per_week, sold.days_since_last_sale, sold.weeks_of_stock) == (2.0, 3, 3.5)
+    idle = next(r for r in got if r.seller_id == "t")
+    assert (idle.units_sold, idle.on_hand, idle.yearly_turnover) == (0, 0.0, None)
