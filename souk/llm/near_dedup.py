@@ -25,6 +25,8 @@ from souk.llm.words import mix, shingle_hashes, words_of
 
 CHUNK_SHINGLES = 300_000
 GROUP_SPLIT = 500
+LEAD_SPLIT = 250
+BAND_SPLIT = 1000
 SKETCH_BITS = 128
 _ODD = np.uint64(0xD1342543DE82EF95)
 
@@ -121,52 +123,93 @@ def _signature_rows(settings: NearSettings):
     return run
 
 
-def _similar_to_lead(settings: NearSettings):
-    """Rows come sorted by group with the lead's text first; yields members similar to it."""
+class _Leads:
+    """Texts held by their shingles, so that another text is compared with all of them at once."""
+
+    def __init__(self, ids: list[int], shingles: list[np.ndarray]):
+        self.ids = ids
+        self.sizes = np.array([len(s) for s in shingles])
+        elements = np.concatenate(shingles)
+        order = np.argsort(elements)
+        self.owners = np.repeat(np.arange(len(ids)), self.sizes)[order]
+        self.elements, self.start, self.count = np.unique(elements[order], return_index=True, return_counts=True)
+        self.joined = np.arange(len(ids))
+
+    def common(self, shingles: np.ndarray) -> np.ndarray:
+        """How many of the distinct ``shingles`` each lead has."""
+        place = np.minimum(np.searchsorted(self.elements, shingles), len(self.elements) - 1)
+        place = place[self.elements[place] == shingles]
+        start, count = self.start[place], self.count[place]
+        owners = np.repeat(start - np.cumsum(count) + count, count) + np.arange(count.sum())
+        return np.bincount(self.owners[owners], minlength=len(self.ids))
+
+    def links(self, doc_id: int, shingles: np.ndarray, similarity: float) -> list[tuple[int, int]]:
+        """Links that connect the text with all similar leads, without those earlier texts made."""
+        common = self.common(shingles)
+        similar = common >= similarity * (self.sizes + len(shingles) - common)
+        if not similar.any():
+            return []
+        first, *others = np.unique(self.joined[similar]).tolist()
+        if others:
+            self.joined[np.isin(self.joined, others)] = first
+        return [(doc_id, self.ids[first]), *((self.ids[other], self.ids[first]) for other in others)]
+
+
+def _similar_to_leads(settings: NearSettings):
+    """Rows come sorted by group with the leads' texts first; yields links of members with them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, lead = None, None
+        group, ids, held, leads = None, [], [], None
         for batch in batches:
             found = []
-            names = ("lead", "part", "is_lead", "doc_id", "text")
-            leads, parts, is_lead, ids, texts = (batch.column(batch.schema.get_field_index(n)) for n in names)
+            names = ("group", "part", "is_lead", "doc_id", "text")
+            groups, parts, is_lead, doc_ids, texts = (batch.column(batch.schema.get_field_index(n)) for n in names)
             for key, flag, doc_id, text in zip(
-                zip(leads.to_pylist(), parts.to_pylist()), is_lead.to_pylist(), ids.to_pylist(), texts
+                zip(groups.to_pylist(), parts.to_pylist()), is_lead.to_pylist(), doc_ids.to_pylist(), texts
             ):
-                shingles = np.unique(shingle_hashes(words_of(text.as_py())))
                 if key != group:
-                    group, lead = key, None
-                if flag:
-                    lead = shingles
-                elif lead is not None and len(lead) and len(shingles):
-                    common = len(np.intersect1d(lead, shingles, assume_unique=True))
-                    if common >= settings.similarity * (len(lead) + len(shingles) - common):
-                        found.append((doc_id, key[0]))
+                    group, ids, held, leads = key, [], [], None
+                shingles = np.unique(shingle_hashes(words_of(text.as_py())))
+                if flag and len(shingles):
+                    ids.append(doc_id)
+                    held.append(shingles)
+                elif ids and len(shingles):
+                    leads = leads or _Leads(ids, held)
+                    found += leads.links(doc_id, shingles, settings.similarity)
             columns = list(zip(*found)) or [(), ()]
             yield pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["a", "b"])
 
     return run
 
 
-def verified_links(documents: DataFrame, pairs: DataFrame, settings: NearSettings) -> DataFrame:
-    """Of ``doc_id, lead`` pairs those with at least ``similarity`` of their shingles in common.
+def verified_links(documents: DataFrame, members: DataFrame, leads: DataFrame, settings: NearSettings) -> DataFrame:
+    """Links of members with those leads of their group that share ``similarity`` of the shingles.
 
-    Each text travels to the groups it is compared in, where the lead's text is held and all
-    others stream by. A large group is split into parts that each get a copy of the lead.
+    ``members`` and ``leads`` are distinct ``doc_id, group`` rows. Each text travels to the groups
+    it is compared in, where the leads' texts are held and all others stream by. A group with
+    many members is split into parts that each get a copy of the leads.
     """
-    sizes = pairs.groupBy("lead").agg((F.count(F.lit(1)) / GROUP_SPLIT + 1).cast("long").alias("parts"))
-    members = pairs.join(sizes.hint("merge"), "lead").select(
-        "doc_id", "lead", F.pmod(F.xxhash64("doc_id"), "parts").alias("part"), F.lit(0).alias("is_lead")
+    sizes = members.groupBy("group").agg((F.count(F.lit(1)) / GROUP_SPLIT + 1).cast("long").alias("parts"))
+    streamed = members.join(sizes.hint("merge"), "group").select(
+        "doc_id", "group", F.pmod(F.xxhash64("doc_id"), "parts").alias("part"), F.lit(0).alias("is_lead")
+    )
+    held = leads.join(sizes.hint("merge"), "group").select(
+        "doc_id", "group", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"), F.lit(1).alias("is_lead")
     )
-    leads = members.select(F.col("lead").alias("doc_id"), "lead", "part", F.lit(1).alias("is_lead")).distinct()
-    texts = documents.select("doc_id", "text").join(members.unionByName(leads).hint("merge"), "doc_id")
+    texts = documents.select("doc_id", "text").join(streamed.unionByName(held).hint("merge"), "doc_id")
     return (
-        texts.repartition("lead", "part")
-        .sortWithinPartitions("lead", "part", F.desc("is_lead"), "doc_id")
-        .mapInArrow(_similar_to_lead(settings), "a long, b long")
+        texts.repartition("group", "part")
+        .sortWithinPartitions("group", "part", F.desc("is_lead"), "doc_id")
+        .mapInArrow(_similar_to_leads(settings), "a long, b long")
     )
 
 
+def links_with_lead(documents: DataFrame, pairs: DataFrame, settings: NearSettings) -> DataFrame:
+    """Of distinct ``doc_id, lead`` pairs the similar ones, as links."""
+    leads = pairs.select(F.col("lead").alias("doc_id"), F.col("lead").alias("group")).distinct()
+    return verified_links(documents, pairs.select("doc_id", F.col("lead").alias("group")), leads, settings)
+
+
 def likeliest_leads(in_band: DataFrame) -> DataFrame:
     """For every document the smaller id that leads most of its bands: ``doc_id, lead``."""
     votes = in_band.where("doc_id <> low").groupBy("doc_id", "low").agg(F.count(F.lit(1)).alias("n"))
@@ -191,26 +234,105 @@ def other_leads(in_band: DataFrame, open_documents: DataFrame, compared: DataFra
     return both.where(F.size(F.array_intersect("bands", "lead_bands")) > 1).select("doc_id", "lead").distinct()
 
 
-def bridges(in_band: DataFrame, classes: DataFrame, compared: DataFrame, settings: NearSettings) -> DataFrame:
-    """``doc_id, lead`` pairs of different classes that meet in a band and have similar sketches.
+def with_groups(in_band: DataFrame, classes: DataFrame, likely: DataFrame) -> DataFrame:
+    """``doc_id, class_id, group`` of all documents in bands; a group has about ``LEAD_SPLIT`` of them.
 
-    Each band puts up a member of each of two classes, drawn anew per band by a hash, and all its
-    members of other classes are paired with them. Similar texts meet in nine bands on average,
-    so a link that joins two classes gets about as many draws.
+    Documents with the same likeliest lead resemble the same others, so a text that has to be
+    compared with many of them finds them in few groups. Those in the class of that lead are
+    kept apart from the others, since they need no comparison among themselves.
     """
-    named = in_band.select("doc_id", "sketch", "band").join(
-        classes.select(F.col("a").alias("doc_id"), F.col("b").alias("first_id")).hint("merge"), "doc_id", "left"
-    ).withColumn("class_id", F.coalesce("first_id", "doc_id"))
-    order = F.xxhash64("class_id", "band").alias("class_order"), F.xxhash64("doc_id", "band").alias("order")
-    drawn = F.struct(order[0], "class_id", order[1], "doc_id", "sketch")
-    ends = named.groupBy("band").agg(F.min(drawn).alias("one"), F.max(drawn).alias("other"))
-    meeting = named.join(ends.where("one.class_id <> other.class_id").hint("merge"), "band")
-    unequal = sum(F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("lead.sketch")[i])) for i in range(SKETCH_BITS // 64))
+    named = classes.select(F.col("a").alias("doc_id"), F.col("b").alias("first_id"))
+    of_lead = classes.select(F.col("a").alias("lead"), F.col("b").alias("lead_first_id"))
+    placed = (
+        in_band.select("doc_id").distinct()
+        .join(named.hint("merge"), "doc_id", "left")
+        .join(likely.hint("merge"), "doc_id", "left")
+        .select("doc_id", F.coalesce("first_id", "doc_id").alias("class_id"), F.coalesce("lead", "doc_id").alias("lead"))
+        .join(of_lead.hint("merge"), "lead", "left")
+        .withColumn("home", F.xxhash64("lead", F.col("class_id") == F.coalesce("lead_first_id", "lead")))
+    )
+    sizes = placed.groupBy("home").agg((F.count(F.lit(1)) / LEAD_SPLIT + 1).cast("long").alias("parts"))
+    group = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), "parts"))
+    return placed.join(sizes.hint("merge"), "home").select("doc_id", "class_id", group.alias("group"))
+
+
+def similar_sketches(rows: dict[str, np.ndarray], limit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``doc_id, group, is_lead`` for all pairs in a block of different classes and similar sketches.
+
+    Rows are sorted by block and ``doc_id``. The earlier document of a pair is a lead of its own
+    group, the later one a member of that group.
+    """
+    doc_id, class_id = rows["doc_id"], rows["class_id"]
+    # Of signed numbers numpy would count the bits of the absolute value.
+    low, high = rows["sketch_low"].view(np.uint64), rows["sketch_high"].view(np.uint64)
+    new = np.ones(len(doc_id), bool)
+    new[1:] = np.any([rows[n][1:] != rows[n][:-1] for n in ("band", "one", "other")], axis=0)
+    end = np.append(np.flatnonzero(new)[1:], len(doc_id))[np.cumsum(new) - 1]
+    groups, code = np.unique(rows["group"], return_inverse=True)
+    lead = np.zeros(len(doc_id), bool)
+    members = [np.empty(0, np.int64)]
+    earlier, step = np.arange(len(doc_id)), 1
+    while len(earlier := earlier[earlier + step < end[earlier]]):
+        later = earlier + step
+        unequal = np.bitwise_count(low[earlier] ^ low[later]) + np.bitwise_count(high[earlier] ^ high[later])
+        similar = (class_id[earlier] != class_id[later]) & (unequal <= limit)
+        lead[earlier[similar]] = True
+        members.append(later[similar] * len(groups) + code[earlier[similar]])
+        step += 1
+    member, of_group = np.divmod(np.unique(np.concatenate(members)), max(len(groups), 1))
+    is_lead = np.repeat([1, 0], [lead.sum(), len(member)])
+    return np.append(doc_id[lead], doc_id[member]), np.append(rows["group"][lead], groups[of_group]), is_lead
+
+
+def _similar_in_blocks(settings: NearSettings):
+    """Rows come sorted by block; the last block of a batch waits for the rest of its rows."""
+    limit = most_unequal_bits(settings.similarity)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def compare(rows):
+            return pa.record_batch([pa.array(c, pa.int64()) for c in similar_sketches(rows, limit)], names=["doc_id", "group", "is_lead"])
+
+        waiting = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            rows = {n: batch.column(i).to_numpy() for i, n in enumerate(batch.schema.names)}
+            if waiting:
+                rows = {n: np.append(waiting[n], rows[n]) for n in rows}
+            last = np.all([rows[n] == rows[n][-1] for n in ("band", "one", "other")], axis=0).argmax()
+            yield compare({n: c[:last] for n, c in rows.items()})
+            waiting = {n: c[last:] for n, c in rows.items()}
+        if waiting:
+            yield compare(waiting)
+
+    return run
+
+
+def open_pairs(in_band: DataFrame, placed: DataFrame, settings: NearSettings) -> DataFrame:
+    """All pairs of different classes that share a band and have similar sketches.
+
+    They come as leads and members of groups: ``doc_id, group, is_lead``. The sketches of a band
+    are compared in blocks of two of its parts, so that a crowded band is spread over tasks.
+    """
+    named = in_band.select("doc_id", "band", "sketch").join(placed.hint("merge"), "doc_id")
+    crowded = (
+        named.groupBy("band")
+        .agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"), (F.count(F.lit(1)) / BAND_SPLIT + 1).cast("long").alias("parts"))
+        .where("low < high").select("band", "parts")
+    )
+    part = F.pmod(F.xxhash64("doc_id"), "parts")
+    blocks = (
+        named.join(crowded.hint("merge"), "band")
+        .withColumn("part", part)
+        .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+        .select(
+            "band", F.least("part", "with").alias("one"), F.greatest("part", "with").alias("other"), "doc_id", "class_id", "group",
+            F.col("sketch")[0].alias("sketch_low"), F.col("sketch")[1].alias("sketch_high"),
+        )
+    )
     return (
-        meeting.select("doc_id", "class_id", "sketch", F.explode(F.array("one", "other")).alias("lead"))
-        .where((F.col("class_id") != F.col("lead.class_id")) & (unequal <= most_unequal_bits(settings.similarity)))
-        .select("doc_id", F.col("lead.doc_id").alias("lead")).distinct()
-        .join(compared.hint("merge"), ["doc_id", "lead"], "left_anti")
+        blocks.repartition("band", "one", "other").sortWithinPartitions("band", "one", "other", "doc_id")
+        .mapInArrow(_similar_in_blocks(settings), "doc_id long, group long, is_lead long").distinct()
     )
 
 
@@ -221,10 +343,10 @@ def near_duplicate_classes(documents: DataFrame, settings: NearSettings = NearSe
     and punctuation aside; a class holds all that links connect and is named by its smallest
     ``doc_id``. Texts of the same words enter the search once. A document is first compared
     with the smallest id of most of its bands; one that is not similar to it is compared with
-    up to three documents of each band, never all with all. Classes that still meet in a band
-    are then compared through members drawn from them. Texts without a word (NULL
-    and empty ones too) have no duplicates; rows without an id get a NULL class. Repeated ids
-    count as one document.
+    up to three documents of each band. That joins most classes cheaply; then all documents of
+    different classes that share a band and have similar sketches are compared. Texts without a
+    word (NULL and empty ones too) have no duplicates; rows without an id get a NULL class.
+    Repeated ids count as one document.
     """
     stages = Stages(documents.sparkSession, "near")
     narrow = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
@@ -248,13 +370,14 @@ def near_duplicate_classes(documents: DataFrame, settings: NearSettings = NearSe
     in_band = stages.write(members.join(ends.hint("merge"), "band"))
     stages.drop(members)
     likely = stages.write(likeliest_leads(in_band))
-    links.append(stages.write(verified_links(narrow, likely, settings)))
+    links.append(stages.write(links_with_lead(narrow, likely, settings)))
     still_open = likely.select("doc_id").join(links[-1].select(F.col("a").alias("doc_id")).hint("merge"), "doc_id", "left_anti")
     others = stages.write(other_leads(in_band, still_open, likely, marks))
-    links.append(stages.write(verified_links(narrow, others, settings)))
+    links.append(stages.write(links_with_lead(narrow, others, settings)))
     classes = connected_components(reduce(DataFrame.unionByName, links), stages)
-    meeting = stages.write(bridges(in_band, classes, likely.unionByName(others), settings))
-    classes = connected_components(classes.unionByName(verified_links(narrow, meeting, settings)), stages)
+    meeting = stages.write(open_pairs(in_band, stages.write(with_groups(in_band, classes, likely)), settings))
+    members, leads = (meeting.where(F.col("is_lead") == flag).select("doc_id", "group") for flag in (0, 1))
+    classes = connected_components(classes.unionByName(verified_links(narrow, members, leads, settings)), stages)
     return (
         documents.select("doc_id")
         .join(classes.select(F.col("a").alias("doc_id"), F.col("b").alias("first_id")).hint("merge"), "doc_id", "left")

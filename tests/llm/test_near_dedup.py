@@ -71,6 +71,27 @@ def test_chains_of_edits_stay_whole(documents):
     assert out == expected
 
 
+def test_pairs_among_pages_of_one_template_are_found(documents):
+    """Unrelated pages are 0.76 alike, so each band holds hundreds of classes."""
+    rng = random.Random(6)
+    template = [f"t{i}" for i in range(350)]
+
+    def page(own):
+        return " ".join(template + own)
+
+    rows, pairs = [], {}
+    ids = rng.sample(range(100_000), 1200)
+    for _ in range(300):
+        own = [f"w{rng.randrange(10**9)}" for _ in range(54)]
+        near = own[:16] + [f"w{rng.randrange(10**9)}" for _ in range(38)]
+        one, other = sorted((ids.pop(), ids.pop()))
+        rows += [(one, page(own)), (other, page(near))]
+        pairs[other] = one
+    rows += [(i, page([f"w{rng.randrange(10**9)}" for _ in range(54)])) for i in ids]
+    out = {r.doc_id: r.class_id for r in near_duplicate_classes(documents(rows)).collect()}
+    assert out == {i: pairs.get(i, i) for i, _ in rows}
+
+
 def test_signatures_estimate_similarity():
     common, left, right = (np.arange(a, b, dtype=np.uint64) for a, b in ((0, 700), (1000, 1150), (2000, 2150)))
     one, other = signatures([np.concatenate([common, left]), np.concatenate([common, right])], 4000)
