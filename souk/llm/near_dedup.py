@@ -1,10 +1,11 @@
-"""Near-duplicate documents by weighted MinHash signatures, banding and exact verification.
+"""Near-duplicate documents by MinHash signatures, banding and exact verification.
 
 Signatures follow the Poisson-process form of probability MinHash: every shingle arrives
-again and again at random times, the more often the heavier it is, each time in a random
-register, and a register keeps its earliest arrival. A shingle whose next arrival comes after
-all registers are settled can change nothing more and drops out early. Two texts agree in a
-register with the probability Jaccard similarity of their weighted shingles.
+again and again at random times, each time in a random register, and a register keeps its
+earliest arrival. A shingle whose next arrival comes after all registers are settled can
+change nothing more and drops out early. All shingles weigh the same, however often a text
+repeats them, so two texts agree in a register with the probability of the Jaccard similarity
+of their sets of shingles, by which near-duplicates are defined.
 """
 
 from __future__ import annotations
@@ -43,12 +44,11 @@ class NearSettings:
 def signatures(shingles: list[np.ndarray], registers: int) -> np.ndarray:
     """One row of ``registers`` per text: the shingle that arrived first in each.
 
-    Shingles repeated in a text weigh ``1 + log(times)``. Texts must not be empty.
+    Shingles repeated in a text count once. Texts must not be empty.
     """
-    parts = [np.unique(s, return_counts=True) for s in shingles]
-    element = np.concatenate([p[0] for p in parts])
-    weight = 1.0 + np.log(np.concatenate([p[1] for p in parts]))
-    owner = np.repeat(np.arange(len(parts)), [len(p[0]) for p in parts])
+    parts = [np.unique(s) for s in shingles]
+    element = np.concatenate(parts)
+    owner = np.repeat(np.arange(len(parts)), [len(p) for p in parts])
     earliest = np.full(len(parts) * registers, np.inf)
     first = np.zeros(len(parts) * registers, np.uint64)
     time = np.zeros(len(element))
@@ -57,7 +57,7 @@ def signatures(shingles: list[np.ndarray], registers: int) -> np.ndarray:
         step += _ODD
         random = mix(element + step)
         # The upper bits give the waiting time, the lower ones the register.
-        time = time - np.log(((random >> np.uint64(12)).astype(np.float64) + 1.0) * 2.0**-52) / weight
+        time = time - np.log(((random >> np.uint64(12)).astype(np.float64) + 1.0) * 2.0**-52)
         place = owner * registers + (mix(random) % np.uint64(registers)).astype(np.int64)
         better = time < earliest[place]
         np.minimum.at(earliest, place[better], time[better])
@@ -65,7 +65,7 @@ def signatures(shingles: list[np.ndarray], registers: int) -> np.ndarray:
         first[place[won]] = element[won]
         settled = earliest.reshape(-1, registers).max(axis=1)
         going = time < settled[owner]
-        element, weight, owner, time = element[going], weight[going], owner[going], time[going]
+        element, owner, time = element[going], owner[going], time[going]
     return first.reshape(-1, registers)
 
 

@@ -98,5 +98,12 @@ def test_signatures_estimate_similarity():
     assert abs((one == other).mean() - 0.7) < 0.03
 
 
+def test_repeated_passages_do_not_lower_the_estimate():
+    common, left, right = (np.arange(a, b, dtype=np.uint64) for a, b in ((0, 820), (1000, 1090), (2000, 2090)))
+    repeated = np.tile(common[:410], 19)
+    one, other = signatures([np.concatenate([common, left, repeated]), np.concatenate([common, right])], 4000)
+    assert abs((one == other).mean() - 0.82) < 0.03
+
+
 def test_empty_table(documents):
     assert near_duplicate_classes(documents([])).count() == 0
