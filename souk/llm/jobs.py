@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from souk.llm.decontaminate import find_leaks
 from souk.llm.exact_dedup import mark_exact_copies
+from souk.llm.filter_audit import audit_filters
 from souk.llm.language import predict_language
 from souk.llm.line_dedup import drop_repeated_lines
 from souk.llm.near_dedup import near_duplicate_classes
@@ -77,3 +78,8 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document holds e-mail and network addresses, card and phone numbers and the like."""
     return personal_data_spans(_table(spark, folder, "documents"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five corpus filters removes per source, for every order they could run in."""
+    return audit_filters(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
