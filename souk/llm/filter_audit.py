@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from souk.llm.staging import Stages
-from souk.llm.term_matrix import term_matrix
+from souk.llm.term_matrix import row_totals, term_matrix
 
 FILTERS = "ABCDE"
 FEWEST_WORDS = 200
@@ -26,7 +26,7 @@ SYMBOLS = "[#$%&*|]"
 def failed_filters(documents: DataFrame, stages: Stages) -> DataFrame:
     """``doc_id, part, fails``: one row per document; ``fails`` has the letters of all filters it fails."""
     text = F.coalesce("text", F.lit(""))
-    capitals = F.octet_length(text) - F.octet_length(F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", ""))
+    capitals = F.octet_length(text) - F.octet_length(F.regexp_replace(text, "[A-Z]+", ""))
     described = documents.select(
         text.alias("text"),
         F.struct(
@@ -37,15 +37,11 @@ def failed_filters(documents: DataFrame, stages: Stages) -> DataFrame:
             _letter("D", text.rlike(SYMBOLS)).alias("d"),
         ).alias("document"),
     )
-    entries = "slice(counts, cast(row_ends[i] + 1 as int), cast(row_ends[i + 1] - row_ends[i] as int))"
-    rows = (
-        term_matrix(described, stages)
-        .selectExpr("counts", "row_ends", "posexplode(documents) as (i, document)")
-        .selectExpr("document.*", f"aggregate({entries}, 0L, (sum, n) -> sum + n) as words",
-                    "row_ends[i + 1] - row_ends[i] as distinct_words")
-    )
+    matrix = term_matrix(described, stages)
+    rows = row_totals(matrix).select("document.*", "words", "distinct_words")
     # Joined by id as well as text, so that many copies of one text do not meet in one task.
-    first = rows.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).withColumn("is_first", F.lit(True))
+    texts = matrix.select(F.explode("documents").alias("document")).select("document.digest", "document.doc_id")
+    first = texts.groupBy("digest").agg(F.min("doc_id").alias("doc_id")).withColumn("is_first", F.lit(True))
     repeats = F.col("is_first").isNull() & F.col("doc_id").isNotNull()
     return rows.join(first, ["digest", "doc_id"], "left").select(
         "doc_id",

@@ -2,7 +2,8 @@
 
 Tasks first encode their documents with numbers of their own, so that each distinct word leaves a
 shard once however often it occurs there. All shards' words together make the global dictionary,
-whose columns then replace those numbers.
+whose columns then replace those numbers. Entries are kept as packed 64-bit integers, which Spark
+moves and stores as they are.
 """
 
 from __future__ import annotations
@@ -14,61 +15,69 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, LongType, StructField, StructType
 
 from souk.llm.staging import Stages
 
-SHARD_WORDS = 500_000
+SHARD_ENTRIES = 500_000
 DICTIONARY_PARTS = 1024
 
 
-def _shard(texts: list[Counter], documents: pa.StructArray, schema: pa.Schema) -> pa.RecordBatch:
+def packed(numbers) -> bytes:
+    return np.asarray(numbers, "<i8").tobytes()
+
+
+def unpacked(numbers) -> np.ndarray:
+    """Integers of a ``row_ends``, ``columns`` or ``counts`` field."""
+    return np.frombuffer(numbers, "<i8")
+
+
+def _shard(texts: list[Counter], documents: pa.StructArray) -> pa.RecordBatch:
     number: dict[bytes, int] = {}
-    terms = [number.setdefault(word, len(number)) for counts in texts for word in counts]
-    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
-    columns = [
-        pa.ListArray.from_arrays(pa.array([0, len(documents)], pa.int32()), documents),
-        pa.array([np.concatenate([[0], np.cumsum(sizes)])], schema.field("row_ends").type),
-        pa.array([np.array(terms, np.int64)], schema.field("terms").type),
-        pa.array([[n for counts in texts for n in counts.values()]], schema.field("counts").type),
-        pa.array([list(number)], schema.field("words").type),
-    ]
-    return pa.record_batch(columns, schema=schema)
+    entries = sum(map(len, texts))
+    terms = np.fromiter((number.setdefault(word, len(number)) for text in texts for word in text), np.int64, entries)
+    counts = np.fromiter((count for text in texts for count in text.values()), np.int64, entries)
+    return pa.record_batch(
+        [
+            pa.ListArray.from_arrays(pa.array([0, len(documents)], pa.int32()), documents),
+            pa.array([packed(np.cumsum([0, *map(len, texts)]))]),
+            pa.array([packed(terms)]),
+            pa.array([packed(counts)]),
+            pa.array([list(number)], pa.list_(pa.binary())),
+        ],
+        names=["documents", "row_ends", "terms", "counts", "words"],
+    )
 
 
 def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        documents = batch.column(1)
-        schema = pa.schema([
-            ("documents", pa.list_(documents.type)), ("row_ends", pa.list_(pa.int64())),
-            ("terms", pa.list_(pa.int64())), ("counts", pa.list_(pa.int64())), ("words", pa.list_(pa.binary())),
-        ])
-        texts, words, done = [], 0, 0
+        texts, entries, done = [], 0, 0
         for i, text in enumerate(batch.column(0)):
-            counts = Counter((text.as_py() or b"").split())  # splits at the blank and at \x09 to \x0D
-            texts.append(counts)
-            words += len(counts)
-            if words >= SHARD_WORDS or i == batch.num_rows - 1:
-                yield _shard(texts, documents.slice(done, len(texts)), schema)
-                texts, words, done = [], 0, i + 1
+            texts.append(Counter((text.as_py() or b"").split()))  # splits at the blank and at \x09 to \x0D
+            entries += len(texts[-1])
+            if entries >= SHARD_ENTRIES or i == batch.num_rows - 1:
+                yield _shard(texts, batch.column(1).slice(done, len(texts)))
+                texts, entries, done = [], 0, i + 1
 
 
-def dictionary(words: DataFrame) -> DataFrame:
-    """``word, column``: all distinct words numbered without gaps from 0.
+def numbered(words: DataFrame) -> DataFrame:
+    """``words`` with the global ``column`` of each ``word``.
 
-    Words are dealt by hash and numbered in order within each part, so the same words always get
-    the same numbers, and no task sees them all.
+    Words are dealt to parts by hash and ranked within their part, so the same words always get the
+    same columns, and no task sees them all. Parts are about equally large, so few columns between
+    the lowest and the highest stand for no word.
     """
-    part = F.pmod(F.xxhash64("word"), F.lit(DICTIONARY_PARTS)).alias("part")
-    distinct = words.select("word").distinct().select("word", part)
-    sizes = distinct.groupBy("part").count()  # at most DICTIONARY_PARTS rows from here on
-    before = F.coalesce(F.sum("count").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    place = F.row_number().over(Window.partitionBy("part").orderBy("word")) - 1
-    return (
-        distinct.withColumn("place", place)
-        .join(F.broadcast(sizes.select("part", before.alias("before"))), "part")
-        .select("word", (F.col("before") + F.col("place")).alias("column"))
-    )
+    part = F.pmod(F.xxhash64("word"), F.lit(DICTIONARY_PARTS))
+    place = F.dense_rank().over(Window.partitionBy("part").orderBy("word")).cast("long") - 1
+    return words.withColumn("part", part).withColumn("column", place * DICTIONARY_PARTS + F.col("part"))
+
+
+def _with_columns(shard: pa.Table, words: pa.Table) -> pa.Table:
+    """One shard with its own numbers replaced by the global columns of its words."""
+    columns = np.empty(words.num_rows, np.int64)
+    columns[words["term"].to_numpy()] = words["column"].to_numpy()
+    entries = pa.array([packed(columns[unpacked(terms.as_py())]) for terms in shard["terms"]], pa.binary())
+    return pa.table({"documents": shard["documents"], "row_ends": shard["row_ends"], "columns": entries, "counts": shard["counts"]})
 
 
 def term_matrix(texts: DataFrame, stages: Stages) -> DataFrame:
@@ -76,28 +85,44 @@ def term_matrix(texts: DataFrame, stages: Stages) -> DataFrame:
 
     ``texts`` has a ``text`` and a struct ``document`` that names each row; both may repeat. One
     row per shard: ``documents``, those structs; ``row_ends``, where each document's entries start
-    and, last, where they end; ``columns`` and ``counts``, the entries. Words are what blanks, tabs
-    and line ends separate, and compare exactly. NULL and empty texts are rows without entries. A
-    text is never split over shards. The matrix is a table written by ``stages``.
+    and, last, where they end; ``columns`` and ``counts``, the entries (see ``unpacked``). Words are
+    what blanks, tabs and line ends separate, and compare exactly. NULL and empty texts are rows
+    without entries. A text is never split over shards. The matrix is a table written by ``stages``.
     """
-    numbers = ArrayType(LongType())
-    fields = {
-        "documents": ArrayType(texts.schema["document"].dataType), "row_ends": numbers,
-        "terms": numbers, "counts": numbers, "words": ArrayType(BinaryType()),
-    }
+
+    def shard_of(documents: DataType, *entries: str) -> StructType:
+        packed_fields = (StructField(name, BinaryType()) for name in ("row_ends", *entries))
+        return StructType([StructField("documents", documents), *packed_fields])
+
     local = stages.write(
         texts.select(F.col("text").cast("binary"), "document")
-        .mapInArrow(_shards, StructType([StructField(*field) for field in fields.items()]))
+        .mapInArrow(_shards, shard_of(ArrayType(texts.schema["document"].dataType), "terms", "counts").add("words", ArrayType(BinaryType())))
         .withColumn("shard", F.monotonically_increasing_id())
     )
-    words = local.select("shard", F.posexplode("words").alias("term", "word"))
-    columns = (
-        words.join(dictionary(words), "word")
+    words = numbered(local.select("shard", F.posexplode("words").alias("term", "word")))
+    result = stages.write(
+        local.drop("words")
         .groupBy("shard")
-        .agg(F.sort_array(F.collect_list(F.struct("term", "column")))["column"].alias("columns"))
-    )
-    return stages.write(
-        local.join(columns, "shard", "left").select(
-            "documents", "row_ends", F.expr("transform(terms, t -> columns[cast(t as int)])").alias("columns"), "counts"
-        )
+        .cogroup(words.select("shard", "term", "column").groupBy("shard"))
+        .applyInArrow(_with_columns, shard_of(local.schema["documents"].dataType, "columns", "counts"))
     )
+    stages.drop(local)
+    return result
+
+
+def row_totals(matrix: DataFrame) -> DataFrame:
+    """``document, words, distinct_words``: the sum and the number of entries of each row."""
+
+    def total(shards: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard in shards:
+            for i in range(shard.num_rows):
+                ends, counts = (unpacked(shard.column(name)[i].as_py()) for name in ("row_ends", "counts"))
+                words = np.diff(np.concatenate([[0], np.cumsum(counts)])[ends])
+                yield pa.record_batch(
+                    [shard.column("documents").slice(i, 1).flatten(), pa.array(words), pa.array(np.diff(ends))],
+                    names=["document", "words", "distinct_words"],
+                )
+
+    document = matrix.schema["documents"].dataType.elementType
+    totals = StructType().add("document", document).add("words", LongType()).add("distinct_words", LongType())
+    return matrix.select("documents", "row_ends", "counts").mapInArrow(total, totals)
