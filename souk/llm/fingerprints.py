@@ -18,6 +18,7 @@ import hashlib
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StringType
@@ -71,9 +72,9 @@ class Fingerprint:
         return Fingerprint(self.digest - other.digest, self.pairs - other.pairs)
 
 
-@F.pandas_udf(StringType())
-def _fingerprints(texts: pd.Series) -> pd.Series:
-    return pd.Series([str(Fingerprint.of(t or "")) for t in texts], dtype=object)
+@F.arrow_udf(StringType())
+def _fingerprints(texts: pa.Array) -> pa.Array:
+    return pa.array((str(Fingerprint.of(t.as_py() or "")) for t in texts), pa.string())
 
 
 @F.pandas_udf(StringType())
