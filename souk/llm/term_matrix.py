@@ -2,25 +2,25 @@
 
 Tasks first encode their documents with numbers of their own, so that each distinct word leaves a
 shard once however often it occurs there. All shards' words together make the global dictionary,
-whose columns then replace those numbers. Entries are kept as packed 64-bit integers, which Spark
-moves and stores as they are.
+whose columns then replace those numbers. Words and entries travel packed, many to a row.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, DataType, LongType, StructField, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType, LongType, StructField, StructType
 
 from souk.llm.staging import Stages
 
 SHARD_ENTRIES = 500_000
-DICTIONARY_PARTS = 1024
+PARTS_PER_PARTITION = 32
 
 
 def packed(numbers) -> bytes:
@@ -32,52 +32,73 @@ def unpacked(numbers) -> np.ndarray:
     return np.frombuffer(numbers, "<i8")
 
 
-def _shard(texts: list[Counter], documents: pa.StructArray) -> pa.RecordBatch:
-    number: dict[bytes, int] = {}
+def _shard(texts: list[Counter], documents: pa.StructArray, parts: int) -> pa.RecordBatch:
+    """Entries of some texts. Words are numbered part after part, in which they leave the shard."""
+    met: dict[bytes, int] = {}
     entries = sum(map(len, texts))
-    terms = np.fromiter((number.setdefault(word, len(number)) for text in texts for word in text), np.int64, entries)
+    terms = np.fromiter((met.setdefault(word, len(met)) for text in texts for word in text), np.int64, entries)
     counts = np.fromiter((count for text in texts for count in text.values()), np.int64, entries)
+    words = list(met)
+    part = np.fromiter((crc32(word) % parts for word in words), np.int64, len(words))
+    order = np.argsort(part, kind="stable")
+    number = np.empty(len(words), "<u4")
+    number[order] = np.arange(len(words))
+    starts = np.flatnonzero(np.diff(part[order], prepend=-1))
+    dealt = [
+        {"part": int(part[order[a]]), "words": b" ".join(words[i] for i in order[a:b])}
+        for a, b in zip(starts, [*starts[1:], len(words)])
+    ]
     return pa.record_batch(
         [
             pa.ListArray.from_arrays(pa.array([0, len(documents)], pa.int32()), documents),
             pa.array([packed(np.cumsum([0, *map(len, texts)]))]),
-            pa.array([packed(terms)]),
+            pa.array([number[terms].tobytes()]),
             pa.array([packed(counts)]),
-            pa.array([list(number)], pa.list_(pa.binary())),
+            pa.array([dealt], pa.list_(pa.struct([("part", pa.int32()), ("words", pa.binary())]))),
         ],
         names=["documents", "row_ends", "terms", "counts", "words"],
     )
 
 
-def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts, entries, done = [], 0, 0
-        for i, text in enumerate(batch.column(0)):
-            texts.append(Counter((text.as_py() or b"").split()))  # splits at the blank and at \x09 to \x0D
-            entries += len(texts[-1])
-            if entries >= SHARD_ENTRIES or i == batch.num_rows - 1:
-                yield _shard(texts, batch.column(1).slice(done, len(texts)))
-                texts, entries, done = [], 0, i + 1
+def _sharder(parts: int):
+    def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, entries, done = [], 0, 0
+            for i, text in enumerate(batch.column(0)):
+                texts.append(Counter((text.as_py() or b"").split()))  # splits at the blank and at \x09 to \x0D
+                entries += len(texts[-1])
+                if entries >= SHARD_ENTRIES or i == batch.num_rows - 1:
+                    yield _shard(texts, batch.column(1).slice(done, len(texts)), parts)
+                    texts, entries, done = [], 0, i + 1
 
+    return shards
 
-def numbered(words: DataFrame) -> DataFrame:
-    """``words`` with the global ``column`` of each ``word``.
 
-    Words are dealt to parts by hash and ranked within their part, so the same words always get the
-    same columns, and no task sees them all. Parts are about equally large, so few columns between
-    the lowest and the highest stand for no word.
+def _dictionary(parts: int):
+    """Global columns of one part's words, as they came from each shard.
+
+    Words are ranked within their part, so the same words always get the same columns. Parts are
+    about equally large, so few columns between the lowest and the highest stand for no word.
     """
-    part = F.pmod(F.xxhash64("word"), F.lit(DICTIONARY_PARTS))
-    place = F.dense_rank().over(Window.partitionBy("part").orderBy("word")).cast("long") - 1
-    return words.withColumn("part", part).withColumn("column", place * DICTIONARY_PARTS + F.col("part"))
+
+    def number(rows: pa.Table) -> pa.Table:
+        part = rows["part"][0].as_py()
+        words = [blob.as_py().split() for blob in rows["words"]]
+        column = {word: place * parts + part for place, word in enumerate(sorted(set().union(*words)))}
+        columns = [packed([column[word] for word in shard]) for shard in words]
+        return pa.table({"shard": rows["shard"], "part": rows["part"], "columns": pa.array(columns, pa.binary())})
+
+    return number
 
 
 def _with_columns(shard: pa.Table, words: pa.Table) -> pa.Table:
     """One shard with its own numbers replaced by the global columns of its words."""
-    columns = np.empty(words.num_rows, np.int64)
-    columns[words["term"].to_numpy()] = words["column"].to_numpy()
-    entries = pa.array([packed(columns[unpacked(terms.as_py())]) for terms in shard["terms"]], pa.binary())
-    return pa.table({"documents": shard["documents"], "row_ends": shard["row_ends"], "columns": entries, "counts": shard["counts"]})
+    columns = unpacked(b"".join(blob.as_py() for blob in words.sort_by("part")["columns"]))
+    entries = [packed(columns[np.frombuffer(terms.as_py(), "<u4")]) for terms in shard["terms"]]
+    return pa.table({
+        "documents": shard["documents"], "row_ends": shard["row_ends"],
+        "columns": pa.array(entries, pa.binary()), "counts": shard["counts"],
+    })
 
 
 def term_matrix(texts: DataFrame, stages: Stages) -> DataFrame:
@@ -88,22 +109,31 @@ def term_matrix(texts: DataFrame, stages: Stages) -> DataFrame:
     and, last, where they end; ``columns`` and ``counts``, the entries (see ``unpacked``). Words are
     what blanks, tabs and line ends separate, and compare exactly. NULL and empty texts are rows
     without entries. A text is never split over shards. The matrix is a table written by ``stages``.
+
+    The dictionary is built in parts, 32 for each shuffle partition, each by one task.
     """
 
     def shard_of(documents: DataType, *entries: str) -> StructType:
         packed_fields = (StructField(name, BinaryType()) for name in ("row_ends", *entries))
         return StructType([StructField("documents", documents), *packed_fields])
 
+    parts = PARTS_PER_PARTITION * int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = ArrayType(StructType().add("part", IntegerType()).add("words", BinaryType()))
+    documents = ArrayType(texts.schema["document"].dataType)
     local = stages.write(
         texts.select(F.col("text").cast("binary"), "document")
-        .mapInArrow(_shards, shard_of(ArrayType(texts.schema["document"].dataType), "terms", "counts").add("words", ArrayType(BinaryType())))
+        .mapInArrow(_sharder(parts), shard_of(documents, "terms", "counts").add("words", dealt))
         .withColumn("shard", F.monotonically_increasing_id())
     )
-    words = numbered(local.select("shard", F.posexplode("words").alias("term", "word")))
+    columns = (
+        local.select("shard", F.inline("words"))
+        .groupBy("part")
+        .applyInArrow(_dictionary(parts), "shard long, part int, columns binary")
+    )
     result = stages.write(
         local.drop("words")
         .groupBy("shard")
-        .cogroup(words.select("shard", "term", "column").groupBy("shard"))
+        .cogroup(columns.groupBy("shard"))
         .applyInArrow(_with_columns, shard_of(local.schema["documents"].dataType, "columns", "counts"))
     )
     stages.drop(local)
