@@ -13,6 +13,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType, LongType, StructField, StructType
@@ -24,12 +25,13 @@ PARTS_PER_PARTITION = 32
 
 
 def packed(numbers) -> bytes:
-    return np.asarray(numbers, "<i8").tobytes()
+    """64-bit integers, compressed, since a shard has many small and repeated ones."""
+    return zstandard.compress(np.asarray(numbers, "<i8").tobytes(), 1)
 
 
 def unpacked(numbers) -> np.ndarray:
     """Integers of a ``row_ends``, ``columns`` or ``counts`` field."""
-    return np.frombuffer(numbers, "<i8")
+    return np.frombuffer(zstandard.decompress(numbers), "<i8")
 
 
 def _shard(texts: list[Counter], documents: pa.StructArray, parts: int) -> pa.RecordBatch:
@@ -41,7 +43,7 @@ def _shard(texts: list[Counter], documents: pa.StructArray, parts: int) -> pa.Re
     words = list(met)
     part = np.fromiter((crc32(word) % parts for word in words), np.int64, len(words))
     order = np.argsort(part, kind="stable")
-    number = np.empty(len(words), "<u4")
+    number = np.empty(len(words), np.int64)
     number[order] = np.arange(len(words))
     starts = np.flatnonzero(np.diff(part[order], prepend=-1))
     dealt = [
@@ -52,7 +54,7 @@ def _shard(texts: list[Counter], documents: pa.StructArray, parts: int) -> pa.Re
         [
             pa.ListArray.from_arrays(pa.array([0, len(documents)], pa.int32()), documents),
             pa.array([packed(np.cumsum([0, *map(len, texts)]))]),
-            pa.array([number[terms].tobytes()]),
+            pa.array([packed(number[terms])]),
             pa.array([packed(counts)]),
             pa.array([dealt], pa.list_(pa.struct([("part", pa.int32()), ("words", pa.binary())]))),
         ],
@@ -93,8 +95,9 @@ def _dictionary(parts: int):
 
 def _with_columns(shard: pa.Table, words: pa.Table) -> pa.Table:
     """One shard with its own numbers replaced by the global columns of its words."""
-    columns = unpacked(b"".join(blob.as_py() for blob in words.sort_by("part")["columns"]))
-    entries = [packed(columns[np.frombuffer(terms.as_py(), "<u4")]) for terms in shard["terms"]]
+    parts = [unpacked(blob.as_py()) for blob in words.sort_by("part")["columns"]]
+    columns = np.concatenate([np.empty(0, np.int64), *parts])
+    entries = [packed(columns[unpacked(terms.as_py())]) for terms in shard["terms"]]
     return pa.table({
         "documents": shard["documents"], "row_ends": shard["row_ends"],
         "columns": pa.array(entries, pa.binary()), "counts": shard["counts"],
