@@ -660,3 +660,75 @@ SELECT *, CASE WHEN coalesce(typical_rows, 0) = 0 THEN 'normal' WHEN rows_loaded
   WHEN rows_loaded < typical_rows / 2 THEN 'low' WHEN rows_loaded > typical_rows * 2 THEN 'high' ELSE 'normal' END AS status
 FROM usual
 """
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = with_silver(
+    """
+, baskets AS (
+  SELECT DISTINCT i.order_id, i.product_id FROM s_order_items i JOIN s_orders o ON o.order_id = i.order_id
+  WHERE o.order_status = 'delivered' AND i.product_id IS NOT NULL),
+sold AS (SELECT product_id, count(*) AS orders FROM baskets GROUP BY product_id)
+SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS orders_together,
+       any_value(sa.orders) AS orders_a, any_value(sb.orders) AS orders_b,
+       count(*)::DOUBLE * (SELECT count(DISTINCT order_id) FROM baskets) / (any_value(sa.orders) * any_value(sb.orders)) AS lift
+FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product_id < b.product_id
+JOIN sold sa ON sa.product_id = a.product_id JOIN sold sb ON sb.product_id = b.product_id
+GROUP BY 1, 2
+""",
+    ["orders", "order_items"],
+)
+
+_BLANKS = r"E' \t\n\r\f\x0B'"
+
+
+def _zip_prefix_sql(c: str) -> str:
+    z = f"trim({c}, {_BLANKS})"
+    return rf"CASE WHEN regexp_matches({z}, '^\d+$') AND length({z}) < 5 THEN lpad({z}, 5, '0') ELSE {z} END"
+
+
+SHIPPING_ROUTE_PERFORMANCE_SQL = with_silver(
+    f"""
+, points AS (
+  SELECT {_zip_prefix_sql('geolocation_zip_code_prefix')} AS zip, avg(geolocation_lat) AS lat, avg(geolocation_lng) AS lng
+  FROM s_geolocation WHERE geolocation_lat IS NOT NULL AND geolocation_lng IS NOT NULL GROUP BY 1),
+sent AS (
+  SELECT s.seller_state, c.customer_state, i.freight_value, ps.zip AS from_zip, pc.zip AS to_zip,
+         radians(ps.lat) AS lat1, radians(pc.lat) AS lat2, radians(pc.lng - ps.lng) AS turn,
+         date_diff('day', CAST(o.order_purchase_timestamp AS DATE), CAST(o.order_delivered_customer_date AS DATE)) AS days,
+         o.order_delivered_customer_date > o.order_estimated_delivery_date AS late
+  FROM s_order_items i JOIN s_orders o ON o.order_id = i.order_id
+  LEFT JOIN s_sellers s ON s.seller_id = i.seller_id
+  LEFT JOIN s_customers c ON c.customer_id = o.customer_id
+  LEFT JOIN points ps ON ps.zip = {_zip_prefix_sql('s.seller_zip_code_prefix')}
+  LEFT JOIN points pc ON pc.zip = {_zip_prefix_sql('c.customer_zip_code_prefix')}
+  WHERE o.order_status = 'delivered')
+SELECT seller_state, customer_state, CAST(count(*) AS BIGINT) AS items,
+       avg(CASE WHEN from_zip = to_zip THEN 0 WHEN from_zip <> to_zip THEN 6371 * acos(greatest(-1, least(1,
+           sin(lat1) * sin(lat2) + cos(lat1) * cos(lat2) * cos(turn)))) END) AS avg_distance_km,
+       avg(freight_value) AS avg_freight, avg(days) AS avg_delivery_days,
+       CAST(count(*) FILTER (WHERE late) AS BIGINT) AS late_items
+FROM sent GROUP BY 1, 2
+""",
+    ["order_items", "orders", "sellers", "customers", "geolocation"],
+)
+
+REVIEW_COMPLAINT_TERMS_SQL = with_silver(
+    rf"""
+, taken AS (
+  SELECT row_number() OVER () AS review, order_id, {decimal_sql('review_score')} <= 2 AS negative,
+         list_distinct(regexp_extract_all(strip_accents(lower(review_comment_message)), '\p{{L}}+')) AS terms
+  FROM s_order_reviews WHERE {decimal_sql('review_score')} IS NOT NULL AND review_comment_message IS NOT NULL),
+placed AS (
+  SELECT DISTINCT review, negative, terms, product_category_name
+  FROM taken t JOIN s_order_items i ON i.order_id = t.order_id JOIN s_products p ON p.product_id = i.product_id),
+words AS (SELECT product_category_name, negative, unnest(terms) AS term FROM placed),
+totals AS (
+  SELECT product_category_name, count(*) FILTER (WHERE negative) AS negative_reviews, count(*) AS category_reviews
+  FROM placed GROUP BY 1)
+SELECT product_category_name, term, count(*) FILTER (WHERE negative) AS negative_with_term,
+       count(*) AS reviews_with_term, any_value(negative_reviews) AS negative_reviews,
+       any_value(category_reviews) AS category_reviews,
+       (count(*) FILTER (WHERE negative) / any_value(negative_reviews)) / (count(*) / any_value(category_reviews)) AS lift
+FROM words JOIN totals USING (product_category_name) GROUP BY 1, 2 HAVING count(*) FILTER (WHERE negative) > 0
+""",
+    ["order_reviews", "order_items", "products"],
+)

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.functions.text import normal_city, normal_state, normal_zip_prefix, record_hash
-from souk.plans import analytics, changes, flows, load_volumes, marts, profiling, quality, retention, warehouse
+from souk.plans import (
+    analytics, baskets, changes, complaints, flows, load_volumes, marts, profiling, quality, retention, routes, warehouse,
+)
 from souk.plans.cleaning import clean_dataset
 from souk.sources.raw import DATASETS, raw_name, raw_table, raw_tables, silver_tables, source_columns
 from souk.sources.tables import TableStore, new_scratch_folder
@@ -305,6 +307,26 @@ def monitor_load_volumes(spark: SparkSession, folder: str) -> DataFrame:
     return load_volumes.monitor_load_volumes(raw_tables(spark, folder))
 
 
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of products in the same delivered orders, and how far beyond chance."""
+    s = silver_tables(spark, folder, ["orders", "order_items"])
+    return baskets.products_bought_together(s["orders"], s["order_items"])
+
+
+def shipping_route_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Distance, freight, delivery time and late items between seller and customer states."""
+    s = silver_tables(spark, folder, ["orders", "order_items", "sellers", "customers", "geolocation"])
+    return routes.shipping_route_performance(
+        s["orders"], s["order_items"], s["sellers"], s["customers"], s["geolocation"]
+    )
+
+
+def review_complaint_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Words of negative reviews per product category, against all of its reviews."""
+    s = silver_tables(spark, folder, ["order_reviews", "order_items", "products"])
+    return complaints.review_complaint_terms(s["order_reviews"], s["order_items"], s["products"])
+
+
 # ---------------------------------------------------------------- layer rebuilds and merges
 
 UPSERT_CUTOFF = datetime(2022, 7, 1, tzinfo=timezone.utc)

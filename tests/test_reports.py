@@ -3,7 +3,7 @@ from datetime import datetime
 import pytest
 
 from souk.plans import duckdb_sql, jobs, profiling
-from tests.conftest import assert_same_as_sql
+from tests.conftest import assert_same_as_sql, duck_rows, rows_of
 
 SQL_BACKED = [
     "profile_row_count", "profile_duplicates", "profile_nulls", "profile_datasets", "profile_schema",
@@ -13,6 +13,7 @@ SQL_BACKED = [
     "scd2_customers", "scd2_products", "scd2_sellers", "dim_date", "dim_customer", "dim_product",
     "dim_seller", "dim_geography", "fact_orders", "fact_order_items", "fact_payments", "fact_reviews",
     "payment_reconciliation", "seller_shipping_compliance", "customer_cohort_retention", "monitor_load_volumes",
+    "products_bought_together", "review_complaint_terms",
 ]
 
 
@@ -21,6 +22,13 @@ def test_matches_sql(spark, small, name):
     assert_same_as_sql(getattr(jobs, name)(spark, small), small, getattr(duckdb_sql, name.upper() + "_SQL"))
 
 
+def test_routes_match_sql(spark, small):
+    got, columns = rows_of(jobs.shipping_route_performance(spark, small))
+    want = duck_rows(small, duckdb_sql.SHIPPING_ROUTE_PERFORMANCE_SQL, columns)
+    # Means of money end in exact halves, which rounding would tear apart.
+    assert got == [tuple(pytest.approx(v, abs=1e-5) if isinstance(v, float) else v for v in row) for row in want]
+
+
 def test_record_hash_matches_sql(spark, small):
     assert_same_as_sql(jobs.record_hash_orders(spark, small), small, duckdb_sql.RECORD_HASH_SQL)
 
