@@ -139,14 +139,18 @@ class TableStore:
         return int(obs.get.get("rows", 0))
 
 
-def _versions(spark: SparkSession, table: str) -> list[str]:
-    """Names of a table's version folders, complete or not, oldest first."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table)
+def children(spark: SparkSession, path: str) -> dict[str, int]:
+    """Names in a folder with their sizes (0 for a folder); none if there is no such folder."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not files.exists(folder):
-        return []
-    names = (status.getPath().getName() for status in files.listStatus(folder))
-    return sorted(n for n in names if re.fullmatch(r"v\d{8}", n))
+        return {}
+    return {status.getPath().getName(): status.getLen() for status in files.listStatus(folder)}
+
+
+def _versions(spark: SparkSession, table: str) -> list[str]:
+    """Names of a table's version folders, complete or not, oldest first."""
+    return sorted(n for n in children(spark, table) if re.fullmatch(r"v\d{8}", n))
 
 
 def align_to(df: DataFrame, existing: DataFrame) -> DataFrame:
