@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from souk.functions.text import normal_city, normal_state, normal_zip_prefix, record_hash
 from souk.plans import (
-    analytics, baskets, changes, complaints, flows, load_volumes, marts, profiling, quality, retention, routes, warehouse,
+    analytics, baskets, changes, complaints, flows, late_risk, load_volumes, marts, profiling, quality, retention, routes,
+    warehouse,
 )
 from souk.plans.cleaning import clean_dataset
 from souk.sources.raw import DATASETS, raw_name, raw_table, raw_tables, silver_tables, source_columns
@@ -327,6 +328,15 @@ def review_complaint_terms(spark: SparkSession, folder: str) -> DataFrame:
     return complaints.review_complaint_terms(s["order_reviews"], s["order_items"], s["products"])
 
 
+PREDICT_FROM = datetime(2023, 7, 1, tzinfo=timezone.utc)
+
+
+def predict_late_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Risk of late arrival of orders placed from July 2023 on, learnt from what was loaded before."""
+    raw = raw_tables(spark, folder, late_risk.INPUTS)
+    return late_risk.predict_late_deliveries(raw, PREDICT_FROM, _store(spark, "late-risk"))
+
+
 # ---------------------------------------------------------------- layer rebuilds and merges
 
 UPSERT_CUTOFF = datetime(2022, 7, 1, tzinfo=timezone.utc)
