@@ -18,24 +18,36 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from souk.llm.models import bounded_sample, is_held_out
+from souk.llm.models import is_held_out
 from souk.llm.words import BoundedCache
 
 UNDETERMINED = "und"
-LETTERS = re.compile(r"[^\W\d_]+")
+_WORD = re.compile(r"[^\W\d_]+")
 WORD_TIER = 0
 
 
 @dataclass(frozen=True)
 class LanguageSettings:
-    """``sample`` bounds the documents to learn from, ``terms`` the entries kept per tier."""
+    """Bounds of what is learnt: ``sample`` documents and ``terms`` entries per tier for each language.
 
-    sample: int = 6000
-    terms: int = 60_000
+    Of more than ``languages`` languages the commonest are learnt.
+    """
+
+    sample: int = 2000
+    terms: int = 20_000
+    languages: int = 500
     longest: int = 5
     smoothing: float = 0.5
 
 
+def words_of_letters(text: str) -> list[str]:
+    """Unbroken runs of letters in lower case; numerals such as a half or a raised 2 are none."""
+    words = _WORD.findall(text.lower())
+    if all(map(str.isalpha, words)):
+        return words
+    return "".join(c if c.isalpha() else " " for c in " ".join(words)).split()
+
+
 def grams(word: str, size: int) -> list[str]:
     marked = f"<{word}>"
     return [marked[i : i + size] for i in range(len(marked) - size + 1)]
@@ -44,13 +56,18 @@ def grams(word: str, size: int) -> list[str]:
 def count_terms(documents: DataFrame, settings: LanguageSettings) -> DataFrame:
     """``lang, tier, term, n``: words (tier 0) and n-grams (tier n) of the training sample."""
     known = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~is_held_out())
-    sample = bounded_sample(known.select("doc_id", "lang", "text"), settings.sample)
+    sizes = known.groupBy("lang").agg(F.count(F.lit(1)).alias("size")).orderBy(F.desc("size"), "lang")
+    # A document's place in the draw depends on its id alone, so retried tasks draw the same ones.
+    draw = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1_000_000)) * F.col("size")
+    sample = known.select("doc_id", "lang", "text").join(F.broadcast(sizes.limit(settings.languages)), "lang").where(
+        draw < 1_000_000 * settings.sample
+    )
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             words: dict[str, Counter] = {}
             for lang, text in zip(batch["lang"], batch["text"]):
-                words.setdefault(lang, Counter()).update(LETTERS.findall(text.lower()))
+                words.setdefault(lang, Counter()).update(words_of_letters(text))
             for lang, found in words.items():
                 for tier in range(settings.longest + 1):
                     terms = Counter() if tier else found
@@ -94,7 +111,7 @@ class LanguageModel:
         self._prepare()
 
     def __call__(self, text: str | None) -> tuple[str, float]:
-        words = LETTERS.findall(text.lower()) if text else []
+        words = words_of_letters(text) if text else []
         if not words or not self.languages:
             return UNDETERMINED, 0.0
         flat = np.fromiter(chain.from_iterable(map(self._word.__getitem__, words)), np.float64)
@@ -104,13 +121,13 @@ class LanguageModel:
 
 
 def fit_language(documents: DataFrame, settings: LanguageSettings = LanguageSettings()) -> LanguageModel:
-    """Learns from the training part of a bounded sample; only the commonest terms are kept."""
-    counts = count_terms(documents, settings)
+    """Learns from the training part of a bounded sample; each language's commonest terms are kept."""
+    commonest = Window.partitionBy("tier", "lang").orderBy(F.desc("n"), "term")
+    counts = count_terms(documents, settings).withColumn("place", F.row_number().over(commonest))
     per_term = counts.groupBy("tier", "term").agg(
-        F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang"), F.sum("n").alias("total")
+        F.map_from_entries(F.collect_list(F.struct("lang", "n"))).alias("by_lang"), F.min("place").alias("place")
     )
-    commonest = Window.partitionBy("tier").orderBy(F.desc("total"), "term")
-    kept = per_term.withColumn("place", F.row_number().over(commonest)).where(F.col("place") <= settings.terms)
+    kept = per_term.where(F.col("place") <= settings.terms)
     rows = [(r["tier"], r["term"], r["by_lang"]) for r in kept.select("tier", "term", "by_lang").collect()]
     languages = sorted({lang for _, _, by_lang in rows for lang in by_lang})
     scores: list[dict] = [{} for _ in range(settings.longest + 1)]

@@ -4,7 +4,7 @@ import zlib
 import pytest
 from pyspark.sql import functions as F
 
-from souk.llm.language import predict_language
+from souk.llm.language import LanguageSettings, predict_language
 from souk.llm.quality import score_quality
 from souk.llm.toxicity import score_toxicity
 
@@ -69,3 +69,18 @@ def test_language_on_held_out_rows(documents):
     assert all(out[i].lang_pred == lang for i, _, lang in rows if lang)
     assert all(out[i].lang_pred == "und" for i in (9001, 9002, 9003, 9004))
     assert predict_language(documents([(1, "word", None)])).first().lang_pred == "und"
+
+
+def test_language_needs_letters(documents):
+    rows = [(i, t, "aa") for i, t in enumerate(texts(random.Random(4), 20))]
+    odd = [(100, "½ ²"), (101, "lona² ½"), (102, "_ 7 ३")]
+    out = {r.doc_id: r.lang_pred for r in predict_language(documents(rows + odd)).collect()}
+    assert [out[i] for i in (100, 101, 102)] == ["und", "aa", "und"]
+
+
+def test_rare_language_is_learnt_from_a_small_sample(documents):
+    rng = random.Random(5)
+    rows = [(i, t, "aa") for i, t in enumerate(texts(rng, 900))]
+    rows += [(1000 + i, t, "bb") for i, t in enumerate(texts(rng, 12, lambda w: w[::-1] + "ö"))]
+    found = predict_language(documents(rows), LanguageSettings(sample=15, terms=40)).collect()
+    assert all(r.lang_pred == ("bb" if r.doc_id >= 1000 else "aa") for r in found)
