@@ -73,7 +73,7 @@ def test_language_on_held_out_rows(documents):
 
 def test_language_needs_letters(documents):
     rows = [(i, t, "aa") for i, t in enumerate(texts(random.Random(4), 20))]
-    odd = [(100, "½ ²"), (101, "lona² ½"), (102, "_ 7 ३")]
+    odd = [(100, "½ ²", None), (101, "lona² ½", None), (102, "_ 7 ३", None)]
     out = {r.doc_id: r.lang_pred for r in predict_language(documents(rows + odd)).collect()}
     assert [out[i] for i in (100, 101, 102)] == ["und", "aa", "und"]
 
