@@ -15,6 +15,7 @@ from souk.plans import marts
 from souk.plans.cleaning import RULES, clean_dataset
 from souk.sources.raw import DATASETS, raw_name
 from souk.sources.tables import TableStore
+from souk.streaming.keyed_changes import KeyedChanges
 
 
 def now_utc() -> datetime:
@@ -78,61 +79,31 @@ def overwrite_with_schema_merge(store: TableStore, df: DataFrame, layer: str, na
     return store.read(layer, name)
 
 
-def merge_latest(existing: DataFrame, batch_raw: DataFrame, dataset: str, run_time: datetime) -> DataFrame:
-    """Merge a batch of raw rows into a silver table by key (insert new keys, update changed).
-
-    The batch is cleaned and reduced to one survivor per key; it replaces the table row of
-    the same key only when it is later by the survivor rule, and other table rows pass
-    through untouched (stamp included). Replaying a batch changes nothing, and because the
-    survivor rule is a total order, merging several batches at once equals merging them one
-    after another.
-    """
-    rule = RULES[dataset]
-    keys = list(rule.keys)
-    incoming = clean_dataset(batch_raw, dataset, run_time)
-    cols = existing.columns
-    both = existing.withColumn("_from_batch", F.lit(False)).unionByName(
-        incoming.select(*cols).withColumn("_from_batch", F.lit(True))
-    )
-    # Compare on the survivor order; on a full tie keep the table row (no rewrite needed).
-    order = [c for c in ("_ingestion_timestamp", "_source_file") if c in cols]
-    rest = [c for c in cols if c not in keys and c not in order and c != "_silver_timestamp"]
-    rank = F.struct(
-        *[F.col(c) for c in order],
-        *[F.col(c).cast("string").alias(c) for c in rest],
-        (~F.col("_from_batch")).alias("_prefer_table"),
-    )
-    best = both.groupBy(*keys).agg(F.max(F.struct(rank.alias("r"), F.struct(*[F.col(c) for c in cols]).alias("row"))).alias("_b"))
-    return best.select(*[F.col(c) if c in keys else F.col(f"_b.row.{c}").alias(c) for c in cols])
-
-
 def upsert_by_load_period(
-    store: TableStore,
-    raw: DataFrame,
-    dataset: str,
-    cutoff: datetime,
-    period: str = "day",
+    store: TableStore, raw: DataFrame, dataset: str, cutoff: datetime, period: str = "day"
 ) -> DataFrame:
-    """Build a silver table from rows loaded before ``cutoff``, then merge later loads.
+    """Build a silver table from rows loaded before ``cutoff``, then merge later loads in order.
 
-    Later rows are merged in load order, one merge write per load ``period`` ('day',
-    'week' or 'month' of ``_ingestion_timestamp``). Each batch holds whole load days, and
-    the survivor rule orders rows by load time first, so a batch of several days leaves
-    the table exactly as merging its days one after another would. Returns the final table
-    read back.
+    A merge takes the load days of one ``period`` ('day', 'week' or 'month') and stores only the rows
+    that they insert or update: the survivor of each key, which is later than any row before, so
+    several days at once leave the table as they would one by one. Other rows are not written again
+    until the changes of several merges are folded together (see ``keyed_changes``). A replayed merge
+    replaces its own changes. Returns the final table.
     """
-    before = raw.where(F.col("_ingestion_timestamp") < F.lit(cutoff))
-    after = raw.where(F.col("_ingestion_timestamp") >= F.lit(cutoff)).withColumn(
-        "_load_period", F.date_trunc(period, "_ingestion_timestamp")
-    )
-    store.overwrite(clean_dataset(before, dataset, now_utc()), "silver", dataset)
-    # The list of load periods is small (one value per period), not table data.
-    periods = [r[0] for r in after.select("_load_period").distinct().orderBy("_load_period").collect()]
-    for p in periods:
-        batch = after.where(F.col("_load_period") == F.lit(p)).drop("_load_period")
-        merged = merge_latest(store.read("silver", dataset), batch, dataset, now_utc())
-        store.overwrite(merged, "silver", dataset)
-    return store.read("silver", dataset)
+    loaded = F.col("_ingestion_timestamp")
+    first = clean_dataset(raw.where(loaded < F.lit(cutoff)), dataset, now_utc())
+    table = KeyedChanges(store, f"silver_{dataset}", RULES[dataset].keys, first.schema)
+    table.write(first, 0)
+    later = raw.where(loaded >= F.lit(cutoff))
+    # The list of load periods is small (one value each), not table data.
+    starts = [r[0] for r in later.select(F.date_trunc(period, loaded).alias("start")).distinct().orderBy("start").collect()]
+    for number, (start, end) in enumerate(zip(starts, [*starts[1:], None]), 1):
+        # Compared as a range of load times, so that the scan skips other periods' rows.
+        arrived = later.where(loaded >= F.lit(start))
+        if end is not None:
+            arrived = arrived.where(loaded < F.lit(end))
+        table.write(clean_dataset(arrived, dataset, now_utc()), number)
+    return table.before(len(starts) + 1)
 
 
 # ---------------------------------------------------------------- incremental sales mart

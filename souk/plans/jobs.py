@@ -373,15 +373,9 @@ def silver_overwrite_merge_schema(spark: SparkSession, folder: str) -> DataFrame
 
 
 def silver_orders_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Silver orders built from early loads, then maintained by merging later loads.
-
-    Loads are merged a month of load days per write; see ``flows.upsert_by_load_period``
-    for why this equals merging day by day.
-    """
+    """Silver orders built from early loads, then maintained by merging later loads, a week at a time."""
     store = _store(spark, "orders-upsert")
-    return flows.upsert_by_load_period(
-        store, raw_table(spark, folder, "orders"), "orders", UPSERT_CUTOFF, period="month"
-    )
+    return flows.upsert_by_load_period(store, raw_table(spark, folder, "orders"), "orders", UPSERT_CUTOFF, "week")
 
 
 def incremental_mart_refresh(spark: SparkSession, folder: str) -> DataFrame:

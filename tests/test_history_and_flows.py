@@ -19,28 +19,15 @@ def test_scd2_change_back_opens_a_version(spark):
     assert h[0].effective_end_date == d[2] and h[2].effective_end_date is None
 
 
-def test_merge_replay_changes_nothing(spark, small):
-    raw = raw_table(spark, small, "orders")
-    cutoff = datetime(2022, 7, 1)
-    base = clean_dataset(raw.where(F.col("_ingestion_timestamp") < cutoff), "orders")
-    later = raw.where(F.col("_ingestion_timestamp") >= cutoff)
-    once = flows.merge_latest(base, later, "orders", datetime(2030, 1, 1))
-    twice = flows.merge_latest(once, later, "orders", datetime(2031, 1, 1))
-    cols = [c for c in once.columns if c != "_silver_timestamp"]
-    assert once.select(cols).exceptAll(twice.select(cols)).count() == 0
-    full = clean_dataset(raw, "orders")
-    assert full.select(cols).exceptAll(once.select(cols)).count() == 0
-    assert once.count() == full.count()
-
-
-def test_upsert_by_day_equals_rebuild(spark, small, scratch):
+def test_upsert_by_load_day_equals_rebuild_also_when_replayed(spark, small, scratch):
     store = TableStore(spark, scratch, "dev")
     raw = raw_table(spark, small, "orders")
-    final = flows.upsert_by_load_period(store, raw, "orders", datetime(2023, 6, 1), period="week")
     full = clean_dataset(raw, "orders")
     cols = [c for c in full.columns if c != "_silver_timestamp"]
-    assert final.select(cols).exceptAll(full.select(cols)).count() == 0
-    assert final.count() == full.count()
+    for _ in range(2):
+        final = flows.upsert_by_load_period(store, raw, "orders", datetime(2023, 12, 20))
+        assert final.select(cols).exceptAll(full.select(cols)).count() == 0
+        assert final.count() == full.count()
 
 
 def test_overwrite_with_schema_merge_keeps_dropped_column(spark, small, scratch):
