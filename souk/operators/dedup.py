@@ -42,10 +42,3 @@ def keep_latest(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     return picked.select(
         *[F.col(c) if c in keys else F.col(f"_best.{c}").alias(c) for c in df.columns]
     )
-
-
-def rank_latest_first(keys: Sequence[str], order: Sequence[str]):
-    """Window spec ordering each key's rows from the survivor downwards."""
-    from pyspark.sql import Window
-
-    return Window.partitionBy(*keys).orderBy(*[F.col(c).desc_nulls_last() for c in order])

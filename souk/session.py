@@ -8,9 +8,6 @@ zone (all commerce timestamps are UTC wall clock) and ANSI casting.
 
 from __future__ import annotations
 
-import os
-import uuid
-
 from pyspark.sql import SparkSession
 
 DEFAULT_CONF = {
@@ -62,21 +59,6 @@ def apply_session_conf(spark: SparkSession) -> None:
             spark.conf.set(key, value)
 
 
-def shared_scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the cluster's shared checkpoint folder.
-
-    The folder named by ``spark.checkpoint.dir`` is visible to every executor, so staged
-    tables and stream checkpoints written there survive the loss of any one machine. The
-    caller must have set it (tests set it to a temporary folder when it is unset).
-    """
-    root = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
-    return os.path.join(root.rstrip("/"), f"{purpose}-{uuid.uuid4().hex[:12]}")
-
-
 def ensure_checkpoint_dir(spark: SparkSession, default_root: str) -> str:
     """Use the session's checkpoint folder, or ``default_root`` only when none is set."""
     current = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)

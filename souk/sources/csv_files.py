@@ -120,15 +120,3 @@ def read_by_header(
     if not parts:
         return None
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-
-
-def read_inferred(spark: SparkSession, paths: Sequence[str], delimiter: str = ",") -> DataFrame:
-    """Read CSV files with a header and let Spark infer column types (for exploration only:
-    inference reads the data twice and turns texts such as '01234' into numbers)."""
-    return (
-        spark.read.options(**CSV_READ_OPTIONS)
-        .option("header", "true")
-        .option("sep", delimiter)
-        .option("inferSchema", "true")
-        .csv(list(paths))
-    )

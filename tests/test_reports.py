@@ -191,3 +191,11 @@ def test_stock_levels_use_recounts_and_turnover_covers_uncounted_sellers(spark):
     assert (sold.units_per_week, sold.days_since_last_sale, sold.weeks_of_stock) == (2.0, 3, 3.5)
     idle = next(r for r in got if r.seller_id == "t")
     assert (idle.units_sold, idle.on_hand, idle.yearly_turnover) == (0, 0.0, None)
+
+
+def test_sample_shows_whole_raw_rows(spark, small):
+    sample = jobs.sample_rows(spark, small)
+    raw = spark.read.parquet(f"{small}/raw_orders.parquet")
+    assert sample.columns == raw.columns
+    assert sample.count() == 5 and sample.exceptAll(raw).count() == 0
+    assert profiling.sample_rows(raw.limit(2)).count() == 2
