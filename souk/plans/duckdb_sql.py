@@ -732,3 +732,19 @@ FROM words JOIN totals USING (product_category_name) GROUP BY 1, 2 HAVING count(
 """,
     ["order_reviews", "order_items", "products"],
 )
+
+CUSTOMER_VALUE_SEGMENTS_SQL = with_silver(
+    """
+, persons AS (
+  SELECT c.customer_unique_id, CAST(max(o.order_purchase_timestamp) AS DATE) AS last_order_date, count(*) AS orders,
+         round(coalesce(sum((SELECT sum(price) FROM s_order_items i WHERE i.order_id = o.order_id)), 0), 2) AS revenue
+  FROM s_orders o JOIN s_customers c ON c.customer_id = o.customer_id
+  WHERE o.order_status = 'delivered' AND o.order_purchase_timestamp IS NOT NULL AND c.customer_unique_id IS NOT NULL
+  GROUP BY 1)
+SELECT *, CAST(1 + 5 * (rank() OVER (ORDER BY last_order_date) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY orders) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY revenue) - 1) // count(*) OVER () AS INTEGER) AS spend_score
+FROM persons
+""",
+    ["orders", "customers", "order_items"],
+)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from souk.functions.text import normal_city, normal_state, normal_zip_prefix, record_hash
 from souk.plans import (
     analytics, baskets, changes, complaints, flows, late_risk, load_volumes, marts, profiling, quality, retention, routes,
-    warehouse,
+    segments, warehouse,
 )
 from souk.plans.cleaning import clean_dataset
 from souk.sources.raw import DATASETS, raw_name, raw_table, raw_tables, silver_tables, source_columns
@@ -308,6 +308,12 @@ def monitor_load_volumes(spark: SparkSession, folder: str) -> DataFrame:
     return load_volumes.monitor_load_volumes(raw_tables(spark, folder))
 
 
+def customer_value_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Recency, frequency and spend scores of every person with a delivered order."""
+    s = silver_tables(spark, folder, ["orders", "customers", "order_items"])
+    return segments.customer_value_segments(s["orders"], s["customers"], s["order_items"])
+
+
 def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
     """Pairs of products in the same delivered orders, and how far beyond chance."""
     s = silver_tables(spark, folder, ["orders", "order_items"])

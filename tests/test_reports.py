@@ -13,7 +13,7 @@ SQL_BACKED = [
     "scd2_customers", "scd2_products", "scd2_sellers", "dim_date", "dim_customer", "dim_product",
     "dim_seller", "dim_geography", "fact_orders", "fact_order_items", "fact_payments", "fact_reviews",
     "payment_reconciliation", "seller_shipping_compliance", "customer_cohort_retention", "monitor_load_volumes",
-    "products_bought_together", "review_complaint_terms",
+    "products_bought_together", "review_complaint_terms", "customer_value_segments",
 ]
 
 
