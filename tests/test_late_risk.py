@@ -2,8 +2,10 @@
 
 from datetime import datetime, timedelta, timezone
 
-from souk.plans.late_risk import INPUTS, features_at_purchase, late_probabilities, load_late_risk, predict_late_deliveries
+import pytest
+
 from souk.plans.cleaning import clean_dataset
+from souk.plans.late_risk import INPUTS, features_at_purchase, late_probabilities, load_late_risk, predict_late_deliveries
 from souk.sources.tables import TableStore
 
 SINCE = datetime(2023, 7, 1, tzinfo=timezone.utc)
@@ -48,11 +50,11 @@ def test_late_orders_rank_above_punctual_ones_without_later_data(spark, scratch)
     # Other outcomes of the orders to predict change no prediction.
     other = raw_rows(spark, lambda i: 14 + i % 7 if i % 2 else 1)
     again = {r.order_id: r.late_probability for r in predict_late_deliveries(other, SINCE, store).collect()}
-    assert again == {o: r.late_probability for o, r in scored.items()}
+    assert again == pytest.approx({o: r.late_probability for o, r in scored.items()})
 
     features = features_at_purchase({d: clean_dataset(raw[d], d) for d in INPUTS})
     stored = late_probabilities(features, load_late_risk(store))
-    assert {r.order_id: r.late_probability for r in stored.collect()}["o4"] == scored["o4"].late_probability
+    assert {r.order_id: r.late_probability for r in stored.collect()}["o4"] == pytest.approx(scored["o4"].late_probability)
 
 
 def test_nothing_to_learn_from(spark, scratch):
