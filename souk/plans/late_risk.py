@@ -81,9 +81,9 @@ def train_late_risk(raw: Mapping[str, DataFrame], until: datetime, store: TableS
     if examples.isEmpty():
         return None
     steps = [VectorAssembler(inputCols=list(FEATURES), outputCol="features"), LogisticRegression(regParam=0.001)]
-    model = Pipeline(stages=steps).fit(examples)
-    model.write().overwrite().save(store.state_path("models", MODEL))
-    return model
+    Pipeline(stages=steps).fit(examples).write().overwrite().save(store.state_path("models", MODEL))
+    # Unlike the fitted model, the stored one holds no training summary, which tied to the session cannot go to tasks.
+    return load_late_risk(store)
 
 
 def load_late_risk(store: TableStore) -> PipelineModel:

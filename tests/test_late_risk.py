@@ -41,6 +41,7 @@ def raw_rows(spark, days_taken):
 def test_late_orders_rank_above_punctual_ones_without_later_data(spark, scratch):
     store = TableStore(spark, scratch)
     raw = raw_rows(spark, lambda i: 14 + i % 7)
+    store.overwrite(raw["sellers"], "silver", "sellers")  # a session that has counted written rows can still predict
     scored = {r.order_id: r for r in predict_late_deliveries(raw, SINCE, store).collect()}
     assert len(scored) == 120 and all(int(o[1:]) % 2 == 0 for o in scored)
     late = [r.late_probability for r in scored.values() if r.was_late]
