@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from fnmatch import fnmatchcase
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from souk.plans.profiling import inferred_type
@@ -38,9 +38,10 @@ def profile_files(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def _encoded_name(spark: SparkSession, path: str) -> str:
-    """A file's name as Spark reports it with the rows, where blanks and the like are escaped."""
-    return spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path).toUri().getRawPath().rsplit("/", 1)[1]
+def delivered_name(source_file: Column) -> Column:
+    """A file's name as it was delivered; Spark reports it with the rows as part of a URI, where blanks
+    and the like are escaped and a plus sign stands for itself."""
+    return F.url_decode(F.replace(F.element_at(F.split(source_file, "/"), -1), F.lit("+"), F.lit("%2B")))
 
 
 def profile_dataset_files(spark: SparkSession, manifest: Manifest, entry: DatasetEntry) -> list[DataFrame]:
@@ -53,8 +54,8 @@ def profile_dataset_files(spark: SparkSession, manifest: Manifest, entry: Datase
             rows = read_text_csv(spark, files, columns, entry.delimiter, True, entry.multiline)
         found = profile_files(rows, columns)
         # A file of nothing but its header has no rows to be grouped, yet is a delivered file.
-        name = F.element_at(F.split("_source_file", "/"), -1).alias("file")
-        landed = spark.createDataFrame([(p, _encoded_name(spark, p)) for p in files], "source_file string, file string")
+        name = delivered_name(F.col("_source_file")).alias("file")
+        landed = spark.createDataFrame([(p, p.rsplit("/", 1)[1]) for p in files], "source_file string, file string")
         empty = F.array_repeat(F.lit("string"), len(columns))
         parts.append(
             landed.join(found.select(name, *found.columns[1:]), "file", "left").select(

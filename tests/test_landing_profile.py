@@ -1,6 +1,8 @@
 import os
 
-from souk.plans.landing_profile import profile_landing_files
+from pyspark.sql import functions as F
+
+from souk.plans.landing_profile import delivered_name, profile_landing_files
 from souk.sources.manifest import DatasetEntry, Manifest
 
 
@@ -25,3 +27,10 @@ def test_each_file_is_profiled_on_its_own(spark, scratch):
         "things_3.csv": (0, 0, 0, ["string", "string", "string"]),
     }
     assert profile_landing_files(spark, Manifest("test", scratch)).count() == 0
+
+
+def test_names_of_delivered_files_are_found_without_asking_for_each(spark):
+    # Made-up names with their forms in a URI.
+    names = {"a b.csv": "a%20b.csv", "b+c%20.csv": "b+c%2520.csv", "preço#1.csv": "preço%231.csv", "x[1].csv": "x%5B1%5D.csv"}
+    rows = spark.createDataFrame([(f"file:/landing/{uri}", name) for name, uri in names.items()], "uri string, name string")
+    assert rows.where(delivered_name(F.col("uri")) == F.col("name")).count() == len(names)
