@@ -26,8 +26,9 @@ from souk.llm.words import mix, shingle_hashes, words_of
 
 CHUNK_SHINGLES = 300_000
 GROUP_SPLIT = 500
-LEAD_SPLIT = 250
 BAND_SPLIT = 1000
+BAND_SHINGLES = 1_000_000
+COMPARED_AT_ONCE = 4096
 SKETCH_BITS = 128
 _ODD = np.uint64(0xD1342543DE82EF95)
 
@@ -98,11 +99,12 @@ def most_unequal_bits(similarity: float) -> int:
 def _signature_rows(settings: NearSettings):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flush(ids, contents, shingles):
+            sizes = [len(s) for s in shingles]
             signature = signatures(shingles, settings.bands * settings.rows)
             lists = [pa.array(list(x), pa.list_(pa.int64())) for x in (band_keys(signature, settings), sketches(signature))]
             return pa.record_batch(
-                [pa.array(ids, pa.int64()), pa.array(contents, pa.binary()), *lists],
-                names=["doc_id", "content", "bands", "sketch"],
+                [pa.array(ids, pa.int64()), pa.array(contents, pa.binary()), *lists, pa.array(sizes, pa.int64())],
+                names=["doc_id", "content", "bands", "sketch", "size"],
             )
 
         for batch in batches:
@@ -112,7 +114,7 @@ def _signature_rows(settings: NearSettings):
                 if words:
                     ids.append(doc_id)
                     contents.append(xxhash.xxh3_128_digest(" ".join(words)))
-                    shingles.append(shingle_hashes(words))
+                    shingles.append(np.unique(shingle_hashes(words)))
                     held += len(words)
                 if held > CHUNK_SHINGLES:
                     yield flush(ids, contents, shingles)
@@ -234,63 +236,42 @@ def other_leads(in_band: DataFrame, open_documents: DataFrame, compared: DataFra
     return both.where(F.size(F.array_intersect("bands", "lead_bands")) > 1).select("doc_id", "lead").distinct()
 
 
-def with_groups(in_band: DataFrame, classes: DataFrame, likely: DataFrame) -> DataFrame:
-    """``doc_id, class_id, group`` of all documents in bands; a group has about ``LEAD_SPLIT`` of them.
+def with_similar_sketches(rows: dict[str, np.ndarray], similarity: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``doc_id, class_id, group`` of documents that may be similar to one of another class in their block.
 
-    Documents with the same likeliest lead resemble the same others, so a text that has to be
-    compared with many of them finds them in few groups. Those in the class of that lead are
-    kept apart from the others, since they need no comparison among themselves.
+    Rows are sorted by block and ``doc_id``. A block's documents form one group, named by a hash of
+    their ids, so that the same documents found in several bands are one group.
     """
-    named = classes.select(F.col("a").alias("doc_id"), F.col("b").alias("first_id"))
-    of_lead = classes.select(F.col("a").alias("lead"), F.col("b").alias("lead_first_id"))
-    placed = (
-        in_band.select("doc_id").distinct()
-        .join(named.hint("merge"), "doc_id", "left")
-        .join(likely.hint("merge"), "doc_id", "left")
-        .select("doc_id", F.coalesce("first_id", "doc_id").alias("class_id"), F.coalesce("lead", "doc_id").alias("lead"))
-        .join(of_lead.hint("merge"), "lead", "left")
-        .withColumn("home", F.xxhash64("lead", F.col("class_id") == F.coalesce("lead_first_id", "lead")))
-    )
-    sizes = placed.groupBy("home").agg((F.count(F.lit(1)) / LEAD_SPLIT + 1).cast("long").alias("parts"))
-    group = F.xxhash64("home", F.pmod(F.xxhash64("doc_id"), "parts"))
-    return placed.join(sizes.hint("merge"), "home").select("doc_id", "class_id", group.alias("group"))
-
-
-def similar_sketches(rows: dict[str, np.ndarray], limit: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """``doc_id, group, is_lead`` for all pairs in a block of different classes and similar sketches.
-
-    Rows are sorted by block and ``doc_id``. The earlier document of a pair is a lead of its own
-    group, the later one a member of that group.
-    """
-    doc_id, class_id = rows["doc_id"], rows["class_id"]
+    doc_id, class_id, size = rows["doc_id"], rows["class_id"], rows["size"]
+    if not len(doc_id):
+        return doc_id, class_id, doc_id
+    limit = most_unequal_bits(similarity)
     # Of signed numbers numpy would count the bits of the absolute value.
     low, high = rows["sketch_low"].view(np.uint64), rows["sketch_high"].view(np.uint64)
     new = np.ones(len(doc_id), bool)
     new[1:] = np.any([rows[n][1:] != rows[n][:-1] for n in ("band", "one", "other")], axis=0)
-    end = np.append(np.flatnonzero(new)[1:], len(doc_id))[np.cumsum(new) - 1]
-    groups, code = np.unique(rows["group"], return_inverse=True)
-    lead = np.zeros(len(doc_id), bool)
-    members = [np.empty(0, np.int64)]
+    start, block = np.flatnonzero(new), np.cumsum(new) - 1
+    end = np.append(start[1:], len(doc_id))[block]
+    found = np.zeros(len(doc_id), bool)
     earlier, step = np.arange(len(doc_id)), 1
     while len(earlier := earlier[earlier + step < end[earlier]]):
         later = earlier + step
         unequal = np.bitwise_count(low[earlier] ^ low[later]) + np.bitwise_count(high[earlier] ^ high[later])
-        similar = (class_id[earlier] != class_id[later]) & (unequal <= limit)
-        lead[earlier[similar]] = True
-        members.append(later[similar] * len(groups) + code[earlier[similar]])
+        sizes = np.minimum(size[earlier], size[later]) >= similarity * np.maximum(size[earlier], size[later])
+        similar = (class_id[earlier] != class_id[later]) & (unequal <= limit) & sizes
+        found[earlier[similar]] = found[later[similar]] = True
         step += 1
-    member, of_group = np.divmod(np.unique(np.concatenate(members)), max(len(groups), 1))
-    is_lead = np.repeat([1, 0], [lead.sum(), len(member)])
-    return np.append(doc_id[lead], doc_id[member]), np.append(rows["group"][lead], groups[of_group]), is_lead
+    group = np.add.reduceat(np.where(found, mix(doc_id.view(np.uint64) + _ODD), np.uint64(0)), start)
+    return doc_id[found], class_id[found], group.view(np.int64)[block[found]]
 
 
 def _similar_in_blocks(settings: NearSettings):
     """Rows come sorted by block; the last block of a batch waits for the rest of its rows."""
-    limit = most_unequal_bits(settings.similarity)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def compare(rows):
-            return pa.record_batch([pa.array(c, pa.int64()) for c in similar_sketches(rows, limit)], names=["doc_id", "group", "is_lead"])
+            found = with_similar_sketches(rows, settings.similarity)
+            return pa.record_batch([pa.array(c, pa.int64()) for c in found], names=["doc_id", "class_id", "group"])
 
         waiting = None
         for batch in batches:
@@ -308,31 +289,100 @@ def _similar_in_blocks(settings: NearSettings):
     return run
 
 
-def open_pairs(in_band: DataFrame, placed: DataFrame, settings: NearSettings) -> DataFrame:
-    """All pairs of different classes that share a band and have similar sketches.
+def open_groups(in_band: DataFrame, classes: DataFrame, settings: NearSettings) -> DataFrame:
+    """Groups that hold all pairs of different classes with a common band and similar sketches.
 
-    They come as leads and members of groups: ``doc_id, group, is_lead``. The sketches of a band
-    are compared in blocks of two of its parts, so that a crowded band is spread over tasks.
+    They come as ``doc_id, class_id, group``, at most one row per document and block. A band is one
+    block; a crowded one is cut into parts, and each two of them are a block, so that a block's
+    texts fit into a task.
     """
-    named = in_band.select("doc_id", "band", "sketch").join(placed.hint("merge"), "doc_id")
-    crowded = (
+    named = (
+        in_band.select("doc_id", "band", "sketch", "size")
+        .join(classes.select(F.col("a").alias("doc_id"), F.col("b").alias("first_id")).hint("merge"), "doc_id", "left")
+        .withColumn("class_id", F.coalesce("first_id", "doc_id"))
+    )
+    parts = F.greatest(F.count(F.lit(1)) / BAND_SPLIT, F.sum("size") / BAND_SHINGLES) + 1
+    mixed = (
         named.groupBy("band")
-        .agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"), (F.count(F.lit(1)) / BAND_SPLIT + 1).cast("long").alias("parts"))
+        .agg(F.min("class_id").alias("low"), F.max("class_id").alias("high"), parts.cast("long").alias("parts"))
         .where("low < high").select("band", "parts")
     )
-    part = F.pmod(F.xxhash64("doc_id"), "parts")
     blocks = (
-        named.join(crowded.hint("merge"), "band")
-        .withColumn("part", part)
+        named.join(mixed.hint("merge"), "band")
+        .withColumn("part", F.pmod(F.xxhash64("doc_id"), "parts"))
         .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+        .where("part <> with OR parts = 1")
         .select(
-            "band", F.least("part", "with").alias("one"), F.greatest("part", "with").alias("other"), "doc_id", "class_id", "group",
+            "band", F.least("part", "with").alias("one"), F.greatest("part", "with").alias("other"), "doc_id", "class_id", "size",
             F.col("sketch")[0].alias("sketch_low"), F.col("sketch")[1].alias("sketch_high"),
         )
     )
     return (
         blocks.repartition("band", "one", "other").sortWithinPartitions("band", "one", "other", "doc_id")
-        .mapInArrow(_similar_in_blocks(settings), "doc_id long, group long, is_lead long").distinct()
+        .mapInArrow(_similar_in_blocks(settings), "doc_id long, class_id long, group long").distinct()
+    )
+
+
+def common_shingles(shingles: list[np.ndarray]) -> np.ndarray:
+    """How many shingles each two of the texts have in common; a text's own must be distinct."""
+    owner = np.repeat(np.arange(len(shingles)), [len(s) for s in shingles])
+    _, element, count = np.unique(np.concatenate(shingles), return_inverse=True, return_counts=True)
+    shared = count[element] > 1
+    column = (np.cumsum(count > 1) - 1)[element[shared]]
+    order = np.argsort(column)
+    owner, column = owner[shared][order], column[order]
+    common = np.zeros((len(shingles), len(shingles)), np.float32)
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, COMPARED_AT_ONCE):
+        start, end = np.searchsorted(column, (first, first + COMPARED_AT_ONCE))
+        has = np.zeros((len(shingles), min(COMPARED_AT_ONCE, int(column[-1]) + 1 - first)), np.float32)
+        has[owner[start:end], column[start:end] - first] = 1
+        common += has @ has.T
+    return common
+
+
+def links_between_classes(ids: list[int], class_ids: list[int], shingles: list[np.ndarray], similarity: float) -> list[tuple[int, int]]:
+    """Links that connect all similar texts of different classes, fewer than there are texts."""
+    common, classes, sizes = common_shingles(shingles), np.array(class_ids), np.array([len(s) for s in shingles])
+    joined, links = np.arange(len(ids)), []
+    for text, with_text in enumerate(common):
+        similar = (with_text >= similarity * (sizes + sizes[text] - with_text.astype(np.int64))) & (classes != classes[text])
+        others = np.setdiff1d(joined[similar], joined[text])
+        if len(others):
+            links += [(ids[other], ids[joined[text]]) for other in others]
+            joined[np.isin(joined, others)] = joined[text]
+    return links
+
+
+def _links_in_groups(settings: NearSettings):
+    """Rows come sorted by group, whose texts are held as shingles until it is complete."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def links(held):
+            found = links_between_classes(*zip(*held), settings.similarity) if held else []
+            columns = list(zip(*found)) or [(), ()]
+            return pa.record_batch([pa.array(c, pa.int64()) for c in columns], names=["a", "b"])
+
+        group, held = None, []
+        for batch in batches:
+            groups, doc_ids, class_ids, texts = (batch.column(batch.schema.get_field_index(n)) for n in ("group", "doc_id", "class_id", "text"))
+            for key, doc_id, class_id, text in zip(groups.to_pylist(), doc_ids.to_pylist(), class_ids.to_pylist(), texts):
+                if key != group:
+                    yield links(held)
+                    group, held = key, []
+                words = words_of(text.as_py())
+                if words:
+                    held.append((doc_id, class_id, np.unique(shingle_hashes(words))))
+        yield links(held)
+
+    return run
+
+
+def links_in_groups(documents: DataFrame, groups: DataFrame, settings: NearSettings) -> DataFrame:
+    """Links between similar texts of different classes in each group of ``doc_id, class_id, group``."""
+    texts = documents.select("doc_id", "text").join(groups.hint("merge"), "doc_id")
+    return (
+        texts.repartition("group").sortWithinPartitions("group", "doc_id")
+        .mapInArrow(_links_in_groups(settings), "a long, b long")
     )
 
 
@@ -350,14 +400,14 @@ def near_duplicate_classes(documents: DataFrame, settings: NearSettings = NearSe
     """
     stages = Stages(documents.sparkSession, "near")
     narrow = documents.select(F.col("doc_id").cast("long"), "text").where("doc_id IS NOT NULL")
-    marks = stages.write(narrow.mapInArrow(_signature_rows(settings), "doc_id long, content binary, bands array<long>, sketch array<long>"))
+    marks = stages.write(narrow.mapInArrow(_signature_rows(settings), "doc_id long, content binary, bands array<long>, sketch array<long>, size long"))
     first = marks.groupBy("content").agg(F.min("doc_id").alias("b"))
     links = [stages.write(
         marks.select("doc_id", "content").join(first.hint("merge"), "content")
         .where("doc_id <> b").select(F.col("doc_id").alias("a"), "b")
     )]
     distinct_texts = marks.join(first.select(F.col("b").alias("doc_id")).hint("merge"), "doc_id", "left_semi")
-    members = stages.write(distinct_texts.select("doc_id", "sketch", F.explode("bands").alias("band")))
+    members = stages.write(distinct_texts.select("doc_id", "sketch", "size", F.explode("bands").alias("band")))
     ends = (
         members.groupBy("band")
         .agg(
@@ -375,9 +425,8 @@ def near_duplicate_classes(documents: DataFrame, settings: NearSettings = NearSe
     others = stages.write(other_leads(in_band, still_open, likely, marks))
     links.append(stages.write(links_with_lead(narrow, others, settings)))
     classes = connected_components(reduce(DataFrame.unionByName, links), stages)
-    meeting = stages.write(open_pairs(in_band, stages.write(with_groups(in_band, classes, likely)), settings))
-    members, leads = (meeting.where(F.col("is_lead") == flag).select("doc_id", "group") for flag in (0, 1))
-    classes = connected_components(classes.unionByName(verified_links(narrow, members, leads, settings)), stages)
+    meeting = stages.write(open_groups(in_band, classes, settings))
+    classes = connected_components(classes.unionByName(links_in_groups(narrow, meeting, settings)), stages)
     return (
         documents.select("doc_id")
         .join(classes.select(F.col("a").alias("doc_id"), F.col("b").alias("first_id")).hint("merge"), "doc_id", "left")

@@ -3,7 +3,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from souk.llm.near_dedup import near_duplicate_classes, signatures
+from souk.llm.near_dedup import near_duplicate_classes, signatures, with_similar_sketches
 from souk.llm.words import words_of
 
 
@@ -92,6 +92,18 @@ def test_pairs_among_pages_of_one_template_are_found(documents):
     assert out == {i: pairs.get(i, i) for i, _ in rows}
 
 
+def test_crowded_bands_give_a_row_per_document_and_not_per_pair():
+    """600 classes with equal sketches meet in two bands: 180,000 pairs each, but one group of 600."""
+    ids, zeros = np.tile(np.arange(600), 2), np.zeros(1200, np.int64)
+    rows = {
+        "band": np.repeat([7, 8], 600), "one": zeros, "other": zeros, "doc_id": ids, "class_id": ids,
+        "size": zeros + 300, "sketch_low": zeros - 1, "sketch_high": zeros,
+    }
+    doc_id, class_id, group = with_similar_sketches(rows, 0.8)
+    assert doc_id.tolist() == class_id.tolist() == ids.tolist()
+    assert len(set(group.tolist())) == 1
+
+
 def test_signatures_estimate_similarity():
     common, left, right = (np.arange(a, b, dtype=np.uint64) for a, b in ((0, 700), (1000, 1150), (2000, 2150)))
     one, other = signatures([np.concatenate([common, left]), np.concatenate([common, right])], 4000)
