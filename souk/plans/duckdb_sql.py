@@ -704,7 +704,7 @@ sent AS (
 SELECT seller_state, customer_state, CAST(count(*) AS BIGINT) AS items,
        avg(CASE WHEN from_zip = to_zip THEN 0 WHEN from_zip <> to_zip THEN 6371 * acos(greatest(-1, least(1,
            sin(lat1) * sin(lat2) + cos(lat1) * cos(lat2) * cos(turn)))) END) AS avg_distance_km,
-       avg(freight_value) AS avg_freight, avg(days) AS avg_delivery_days,
+       round(avg(freight_value), 9) AS avg_freight, avg(days) AS avg_delivery_days,
        CAST(count(*) FILTER (WHERE late) AS BIGINT) AS late_items
 FROM sent GROUP BY 1, 2
 """,

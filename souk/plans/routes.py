@@ -32,10 +32,11 @@ def shipping_route_performance(
 ) -> DataFrame:
     """One row per seller state and customer state with items of delivered orders between them.
 
-    ``items``; ``avg_distance_km`` over items with both ends located; ``avg_freight``;
-    ``avg_delivery_days``; ``late_items``. An unknown seller or customer counts under a NULL
-    state. Items are summed per seller and customer prefix before sellers and positions are
-    looked up, so neither the busy seller nor the busy prefix is joined item by item.
+    ``items``; ``avg_distance_km`` over items with both ends located; ``avg_freight``, rounded to
+    nine places so that the order of adding does not show; ``avg_delivery_days``; ``late_items``.
+    An unknown seller or customer counts under a NULL state. Items are summed per seller and
+    customer prefix before sellers and positions are looked up, so neither the busy seller nor the
+    busy prefix is joined item by item.
     """
     sent = (
         delivered_orders(orders)
@@ -74,7 +75,7 @@ def shipping_route_performance(
         F.try_divide(F.sum(F.col("km") * F.col("items")), F.sum(F.when(F.col("km").isNotNull(), F.col("items")))).alias(
             "avg_distance_km"
         ),
-        F.try_divide(F.sum("freight"), F.sum("with_freight")).alias("avg_freight"),
+        F.round(F.try_divide(F.sum("freight"), F.sum("with_freight")), 9).alias("avg_freight"),
         F.try_divide(F.sum("days"), F.sum("with_days")).alias("avg_delivery_days"),
         F.sum("late_items").alias("late_items"),
     )
