@@ -78,10 +78,14 @@ def train_late_risk(raw: Mapping[str, DataFrame], until: datetime, store: TableS
     known = {d: clean_dataset(raw[d].where(F.col("_ingestion_timestamp") < F.lit(until)), d) for d in INPUTS}
     examples = arrivals(known["orders"]).join(features_at_purchase(known), "order_id")
     examples = examples.withColumn("label", F.col("was_late").cast("double")).select("label", *FEATURES)
+    # Fitting reads the examples several times; without this each reading would clean and join all tables again.
+    examples = examples.persist()
     if examples.isEmpty():
+        examples.unpersist()
         return None
     steps = [VectorAssembler(inputCols=list(FEATURES), outputCol="features"), LogisticRegression(regParam=0.001)]
     Pipeline(stages=steps).fit(examples).write().overwrite().save(store.state_path("models", MODEL))
+    examples.unpersist()
     # Unlike the fitted model, the stored one holds no training summary, which tied to the session cannot go to tasks.
     return load_late_risk(store)
 

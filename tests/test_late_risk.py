@@ -3,9 +3,17 @@
 from datetime import datetime, timedelta, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from souk.plans.cleaning import clean_dataset
-from souk.plans.late_risk import INPUTS, features_at_purchase, late_probabilities, load_late_risk, predict_late_deliveries
+from souk.plans.late_risk import (
+    INPUTS,
+    features_at_purchase,
+    late_probabilities,
+    load_late_risk,
+    predict_late_deliveries,
+    train_late_risk,
+)
 from souk.sources.tables import TableStore
 
 SINCE = datetime(2023, 7, 1, tzinfo=timezone.utc)
@@ -63,3 +71,16 @@ def test_nothing_to_learn_from(spark, scratch):
     raw["orders"] = raw["orders"].where("_ingestion_timestamp >= '2023-07-01'")
     values = {r.late_probability for r in predict_late_deliveries(raw, SINCE, TableStore(spark, scratch)).collect()}
     assert len(values) == 1 and None not in values
+
+
+def test_learning_reads_each_table_once(spark, scratch):
+    raw = raw_rows(spark, lambda i: 14 + i % 7)
+    reads = spark.sparkContext.accumulator(0)
+
+    def read(state):
+        reads.add(1)
+        return state
+
+    raw["sellers"] = raw["sellers"].withColumn("seller_state", F.udf(read)("seller_state"))
+    assert train_late_risk(raw, SINCE, TableStore(spark, scratch)) is not None
+    assert reads.value == 1
