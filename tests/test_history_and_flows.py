@@ -30,6 +30,22 @@ def test_upsert_by_load_day_equals_rebuild_also_when_replayed(spark, small, scra
         assert final.count() == full.count()
 
 
+def test_merges_folded_together_are_worked_out_by_one_job(spark, small, scratch, monkeypatch):
+    stored, write = [], flows.KeyedChanges.write_several
+
+    def counted(table, changed, last):
+        stored.append(last)
+        write(table, changed, last)
+
+    monkeypatch.setattr(flows.KeyedChanges, "write_several", counted)
+    raw = raw_table(spark, small, "orders").where("_ingestion_timestamp < '2021-05-20'")
+    final = flows.upsert_by_load_period(TableStore(spark, scratch), raw, "orders", datetime(2021, 3, 1))
+    days = raw.where("_ingestion_timestamp >= '2021-03-01'").selectExpr("to_date(_ingestion_timestamp)").distinct().count()
+    assert days > 10 and stored == [n for n in range(1, days + 1) if n % 10 == 9 or n == days]
+    cols = [c for c in final.columns if c != "_silver_timestamp"]
+    assert final.select(cols).exceptAll(clean_dataset(raw, "orders").select(cols)).isEmpty()
+
+
 def test_overwrite_with_schema_merge_keeps_dropped_column(spark, small, scratch):
     store = TableStore(spark, scratch, "dev")
     raw = raw_table(spark, small, "products")
